@@ -144,7 +144,7 @@ AIRCRAFT_TURNAROUND_SQL = _from_aircraft_legs(
     f"lead(1) OVER ({_DAY_WINDOW}) AS has_next FROM legs)"
 ) + (
     "SELECT src_file, src_line, next_src_file, next_src_line, "
-    "CAST((((nd // 100) * 60 + nd % 100) - ((CRS_ARR_TIME // 100) * 60 + CRS_ARR_TIME % 100)) % 1440 + 1440) "
+    "CAST(((((nd // 100) * 60 + nd % 100) - ((CRS_ARR_TIME // 100) * 60 + CRS_ARR_TIME % 100)) % 1440 + 1440) "
     "% 1440 AS INTEGER) AS ground_minutes, DEST_AIRPORT_ID = no AS same_airport FROM n WHERE has_next IS NOT NULL"
 )
 

@@ -291,3 +291,110 @@ def orphan_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = ["RAW_TEXT_COLUMNS", "newest_deliveries", "split_lines"]
+
+
+# --- reference SQL (DuckDB dialect) ---------------------------------------------
+
+
+def _sql_int(expr: str) -> str:
+    from tarmac.plans.cleaning import _sql_lenient_int
+
+    return _sql_lenient_int(expr)
+
+
+def _sql_strict_date(expr: str) -> str:
+    t = f"trim({expr}, ' ')"
+    return f"CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({t} AS DATE) END"
+
+
+_RAW_COLS = ", ".join([*RAW_TEXT_COLUMNS, "src_file", "src_line", "ingested_at"])
+
+DEDUPE_LOADED_LINES_SQL = f"""WITH lines AS (SELECT DISTINCT {_RAW_COLS} FROM ontime_raw),
+k AS (SELECT *, trim(FL_DATE, ' ') AS k1, trim(UNIQUE_CARRIER, ' ') AS k2, {_sql_int('FL_NUM')} AS k3,
+  {_sql_int('ORIGIN_AIRPORT_ID')} AS k4 FROM lines),
+r AS (SELECT *, row_number() OVER (PARTITION BY k1, k2, k3, k4
+  ORDER BY ingested_at DESC, src_file DESC, src_line DESC) AS rn FROM k)
+SELECT {_RAW_COLS} FROM r
+WHERE rn = 1 OR k1 IS NULL OR k2 IS NULL OR k3 IS NULL OR k4 IS NULL"""
+
+
+def _conflicting_sql() -> str:
+    names = sorted(SOURCE_COLUMN_NAMES)
+    checks = ", ".join(
+        f"CASE WHEN count(DISTINCT coalesce(trim({c}, ' '), chr(0) || 'null')) > 1 THEN '{c}' END" for c in names
+    )
+    return f"""WITH lines AS (SELECT DISTINCT * FROM ontime_raw)
+SELECT trim(FL_DATE, ' ') AS FL_DATE, trim(UNIQUE_CARRIER, ' ') AS UNIQUE_CARRIER, trim(FL_NUM, ' ') AS FL_NUM,
+  trim(ORIGIN_AIRPORT_ID, ' ') AS ORIGIN_AIRPORT_ID, count(*) AS lines,
+  list_filter([{checks}], lambda x: x IS NOT NULL) AS differing_columns
+FROM lines
+WHERE FL_DATE IS NOT NULL AND UNIQUE_CARRIER IS NOT NULL AND FL_NUM IS NOT NULL AND ORIGIN_AIRPORT_ID IS NOT NULL
+GROUP BY 1, 2, 3, 4 HAVING count(*) >= 2"""
+
+
+CONFLICTING_REDELIVERIES_SQL = _conflicting_sql()
+
+LATE_LINES_BY_MONTH_SQL = f"""WITH lines AS (SELECT DISTINCT MONTH, src_file, src_line, ingested_at FROM ontime_raw),
+t AS (SELECT {_sql_int('MONTH')} AS m, TRY_CAST(regexp_extract(src_file, '2016-([0-9]{{2}})', 1) AS INTEGER) AS fm,
+  src_file, ingested_at FROM lines)
+SELECT m AS MONTH, count(*) AS lines, count(*) FILTER (WHERE fm > m) AS late_lines,
+  count(*) FILTER (WHERE src_file LIKE '%-resubmitted.csv') AS resubmitted_lines, max(ingested_at) AS last_ingested_at
+FROM t GROUP BY 1"""
+
+CAST_FAILURES_BY_COLUMN_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS present, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND ({_sql_int(c)}) IS NULL) AS failed FROM ontime_raw"
+    for c in INTEGER_SOURCE_COLUMNS
+)
+
+
+def _quarantine_sql() -> str:
+    from tarmac.plans.cleaning import _sql_lenient_int
+
+    labels = ", ".join(f"'{b}'" for b in time_block_labels())
+    states = ", ".join(f"'{s}'" for s in STATE_NAMES)
+    missing = " OR ".join(f"trim({c}, ' ') IS NULL OR trim({c}, ' ') = ''" for c in _REQUIRED_KEY_COLUMNS)
+    bad_number = " OR ".join(f"({c} IS NOT NULL AND ({_sql_lenient_int(c)}) IS NULL)" for c in INTEGER_SOURCE_COLUMNS)
+    date = _sql_strict_date("FL_DATE")
+    return f"""WITH lines AS (SELECT DISTINCT * FROM ontime_raw),
+r AS (SELECT src_file, src_line, list_filter([
+  CASE WHEN trim(DEP_TIME_BLK, ' ') IS NULL OR trim(DEP_TIME_BLK, ' ') NOT IN ({labels})
+         OR trim(ARR_TIME_BLK, ' ') IS NULL OR trim(ARR_TIME_BLK, ' ') NOT IN ({labels}) THEN 'bad_block' END,
+  CASE WHEN ({date}) IS NULL OR year({date}) <> 2016 THEN 'bad_date' END,
+  CASE WHEN {bad_number} THEN 'bad_number' END,
+  CASE WHEN trim(DEST_STATE_ABR, ' ') IS NULL OR trim(DEST_STATE_ABR, ' ') NOT IN ({states}) THEN 'bad_state' END,
+  CASE WHEN {missing} THEN 'missing_key' END], lambda x: x IS NOT NULL) AS reasons FROM lines)
+SELECT src_file, src_line, reasons FROM r WHERE len(reasons) > 0"""
+
+
+QUARANTINE_INVALID_LINES_SQL = _quarantine_sql()
+
+AIRPORT_REFERENCE_CHECK_SQL = f"""WITH s AS (
+  SELECT 'origin' AS side, {_sql_int('ORIGIN_AIRPORT_ID')} AS id, {_sql_int('ORIGIN_CITY_MARKET_ID')} AS market,
+    trim(ORIGIN_STATE_NM, ' ') AS state FROM ontime_raw
+  UNION ALL
+  SELECT 'dest', {_sql_int('DEST_AIRPORT_ID')}, {_sql_int('DEST_CITY_MARKET_ID')}, trim(DEST_STATE_ABR, ' ')
+  FROM ontime_raw)
+SELECT side, CASE WHEN a.airport_id IS NULL THEN 'unknown_airport'
+  WHEN s.market IS NULL OR s.market <> a.city_market_id THEN 'market_mismatch'
+  WHEN s.state IS NULL OR s.state <> (CASE WHEN side = 'origin' THEN a.state_name ELSE a.state_abr END)
+    THEN 'state_mismatch' ELSE 'ok' END AS status, count(*) AS lines
+FROM s LEFT JOIN airports a ON s.id = a.airport_id GROUP BY 1, 2"""
+
+
+def _carrier_names_sql() -> str:
+    from tarmac.plans.cleaning import CLEAN_FLIGHTS_SQL
+
+    return f"""WITH clean AS ({CLEAN_FLIGHTS_SQL}),
+c AS (SELECT carrier_code, arg_max(carrier_name, first_year) AS carrier_name FROM carriers
+  WHERE first_year <= 2016 AND (last_year IS NULL OR last_year >= 2016) GROUP BY 1)
+SELECT src_file, src_line, UNIQUE_CARRIER, c.carrier_name FROM clean LEFT JOIN c ON UNIQUE_CARRIER = c.carrier_code"""
+
+
+LEGS_WITH_CARRIER_NAMES_SQL = _carrier_names_sql()
+
+ORPHAN_REVISIONS_SQL = f"""WITH k AS (SELECT DISTINCT {_sql_strict_date('FL_DATE')} AS d, trim(UNIQUE_CARRIER, ' ') AS c,
+  {_sql_int('FL_NUM')} AS n, {_sql_int('ORIGIN_AIRPORT_ID')} AS o FROM ontime_raw)
+SELECT revision_id, FL_DATE, UNIQUE_CARRIER, FL_NUM, ORIGIN_AIRPORT_ID, revised_at FROM ontime_revisions r
+WHERE NOT EXISTS (SELECT 1 FROM k WHERE k.d = r.FL_DATE AND k.c = r.UNIQUE_CARRIER AND k.n = r.FL_NUM
+  AND k.o = r.ORIGIN_AIRPORT_ID)"""

@@ -86,6 +86,16 @@ def flight_departure_order(row_id: Sequence[str] = tuple(LINE_ID)) -> list[Colum
     return _cols(["CRS_DEP_TIME", "CRS_ARR_TIME", DEST, ORIGIN, *row_id])
 
 
+def copy_number(w) -> Column:
+    """Number, from 1, of a row among the rows tied with it on every order key of ``w``.
+
+    Copies of one raw line tie on the row id; numbering them once and using the
+    number as the final tie-breaker of later orderings makes every sequence
+    place the copies consistently, without any extra shuffle.
+    """
+    return (F.row_number().over(w) - F.rank().over(w) + 1).cast("int")
+
+
 def with_flight_sequences(
     df: DataFrame,
     flight_key: Sequence[str] = ("FL_NUM",),
@@ -109,6 +119,10 @@ def with_flight_sequences(
     prev_arr, cum_arr, prev_dep, cum_dep = names
     part = [DATE, *flight_key]
     by_arrival = ordered_window(part, flight_arrival_order(row_id))
+    if "__copy" not in row_id:
+        df = df.withColumn("__copy", copy_number(by_arrival))
+        row_id = (*row_id, "__copy")
+        by_arrival = ordered_window(part, flight_arrival_order(row_id))
     by_departure = ordered_window(part, flight_departure_order(row_id))
     seq = (
         df.withColumn(prev_arr, previous_value("ARR_DEL15", by_arrival))
@@ -150,6 +164,7 @@ def build_flight_features(
     by_origin = ordered_window([DATE, ORIGIN], [first, *departure_order(row_id)])
     stage1 = (
         dated.withColumn("__survivor", survivor)
+        .withColumn("__copy", copy_number(by_origin))
         .withColumn("N_FLIGHTS_DAY_ORIGIN", F.count(F.lit(1)).over(by_origin.rowsBetween(*everything)).cast("int"))
         .withColumn("N_FLIGHTS_HOUR_ORIGIN", window_count([DATE, ORIGIN, "DEP_TIME_BLK"]).cast("int"))
         .withColumn("ORDER_FLIGHT_ORIGIN", sequence_number(by_origin))
@@ -157,6 +172,9 @@ def build_flight_features(
     )
     # Stage 2 -- one exchange on (date, destination); the hourly count only sees
     # legs that kept their departure block.
+    # From here on the copy number breaks the last ties, so the k-th copy of a
+    # line takes the k-th place among its copies in every sequence.
+    row_id = (*row_id, "__copy")
     by_dest = ordered_window([DATE, DEST], [first, *arrival_order(row_id)])
     stage2 = (
         stage1.withColumn("N_FLIGHTS_DAY_DEST", F.count(F.lit(1)).over(by_dest.rowsBetween(*everything)).cast("int"))
@@ -259,9 +277,11 @@ def previous_leg_departure_late_as_written(spark: SparkSession, data_dir: str) -
     legs = dated_clean(spark, data_dir).select(
         *LINE_ID, DATE, "FL_NUM", "CRS_DEP_TIME", "CRS_ARR_TIME", DEST, ORIGIN, "DEP_DEL15"
     )
-    seq = legs.withColumn("__arr_pos", sequence_number(ordered_window(part, flight_arrival_order()))).withColumn(
-        "__dep_pos", sequence_number(ordered_window(part, flight_departure_order()))
-    )
+    legs = legs.withColumn("__copy", copy_number(ordered_window(part, flight_arrival_order())))
+    row_id = (*LINE_ID, "__copy")
+    seq = legs.withColumn(
+        "__arr_pos", sequence_number(ordered_window(part, flight_arrival_order(row_id)))
+    ).withColumn("__dep_pos", sequence_number(ordered_window(part, flight_departure_order(row_id))))
     mixed = value_at_other_order(seq, part, "__dep_pos", "__arr_pos", "DEP_DEL15", "DEP_DELAY_FNUMBER_BEFORE")
     return mixed.select(*LINE_ID, "DEP_DELAY_FNUMBER_BEFORE")
 
@@ -269,10 +289,15 @@ def previous_leg_departure_late_as_written(spark: SparkSession, data_dir: str) -
 def flight_number_running_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running arrival and departure delay along each flight number's legs of the day."""
     part = [DATE, "FL_NUM"]
-    return dated_clean(spark, data_dir).select(
+    legs = dated_clean(spark, data_dir)
+    legs = legs.withColumn("__copy", copy_number(ordered_window(part, flight_arrival_order())))
+    row_id = (*LINE_ID, "__copy")
+    return legs.select(
         *LINE_ID,
-        running_sum("ARR_DELAY_NEW", ordered_window(part, flight_arrival_order())).alias("CUM_ARR_FNUMBER_DELAY"),
-        running_sum("DEP_DELAY_NEW", ordered_window(part, flight_departure_order())).alias("CUM_DEP_FNUMBER_DELAY"),
+        running_sum("ARR_DELAY_NEW", ordered_window(part, flight_arrival_order(row_id))).alias("CUM_ARR_FNUMBER_DELAY"),
+        running_sum("DEP_DELAY_NEW", ordered_window(part, flight_departure_order(row_id))).alias(
+            "CUM_DEP_FNUMBER_DELAY"
+        ),
     )
 
 
@@ -320,21 +345,25 @@ def _sql_holiday(expr: str) -> str:
 def _sql_from_clean() -> str:
     from tarmac.plans.cleaning import CLEAN_FLIGHTS_SQL
 
-    return f"clean AS ({CLEAN_FLIGHTS_SQL}),\ndated AS (SELECT * FROM clean WHERE FL_DATE IS NOT NULL)"
+    return (
+        f"clean AS ({CLEAN_FLIGHTS_SQL}),\n"
+        "dated AS (SELECT *, row_number() OVER (PARTITION BY src_file, src_line) AS copy_no "
+        "FROM clean WHERE FL_DATE IS NOT NULL)"
+    )
 
 
-_ORIG = "PARTITION BY FL_DATE, ORIGIN_AIRPORT_ID ORDER BY CRS_DEP_TIME, src_file, src_line"
+_ORIG = "PARTITION BY FL_DATE, ORIGIN_AIRPORT_ID ORDER BY CRS_DEP_TIME, src_file, src_line, copy_no"
 _DEST = (
     "PARTITION BY FL_DATE, DEST_AIRPORT_ID "
-    "ORDER BY CRS_ARR_TIME, ORIGIN_AIRPORT_ID, CRS_DEP_TIME, src_file, src_line"
+    "ORDER BY CRS_ARR_TIME, ORIGIN_AIRPORT_ID, CRS_DEP_TIME, src_file, src_line, copy_no"
 )
 _FARR = (
     "PARTITION BY FL_DATE, FL_NUM "
-    "ORDER BY CRS_ARR_TIME, DEST_AIRPORT_ID, ORIGIN_AIRPORT_ID, CRS_DEP_TIME, src_file, src_line"
+    "ORDER BY CRS_ARR_TIME, DEST_AIRPORT_ID, ORIGIN_AIRPORT_ID, CRS_DEP_TIME, src_file, src_line, copy_no"
 )
 _FDEP = (
     "PARTITION BY FL_DATE, FL_NUM "
-    "ORDER BY CRS_DEP_TIME, CRS_ARR_TIME, DEST_AIRPORT_ID, ORIGIN_AIRPORT_ID, src_file, src_line"
+    "ORDER BY CRS_DEP_TIME, CRS_ARR_TIME, DEST_AIRPORT_ID, ORIGIN_AIRPORT_ID, src_file, src_line, copy_no"
 )
 _RUN = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 

@@ -101,3 +101,42 @@ def merge_leg_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated, typed leg table with every revision of the feed applied."""
     legs = typed_legs_for_merge(newest_deliveries(read_raw_lines(spark, data_dir)))
     return apply_revisions(legs, read_revisions(spark, data_dir))
+
+
+# --- reference SQL (DuckDB dialect) ---------------------------------------------
+
+
+def _merge_sql() -> str:
+    from tarmac.plans.audits import DEDUPE_LOADED_LINES_SQL, _sql_int
+
+    typed = ", ".join(f"{_sql_int(c)} AS {c}" for c in _LEG_INT_COLUMNS)
+    latest = ", ".join(
+        f"arg_max({f}, struct_pack(a := revised_at, b := revision_id)) FILTER (WHERE {f} IS NOT NULL) AS n_{f}"
+        for f in REVISED_FIELDS
+    )
+    fields = {f: f"coalesce(r.n_{f}, l.{f})" for f in REVISED_FIELDS}
+
+    def side(s: str) -> str:
+        d = fields[f"{s}_DELAY"]
+        return (
+            f"CASE WHEN r.n_{s}_DELAY IS NOT NULL THEN greatest({d}, 0) ELSE l.{s}_DELAY_NEW END AS {s}_DELAY_NEW, "
+            f"CASE WHEN r.n_{s}_DELAY IS NOT NULL THEN CAST({d} >= 15 AS INTEGER) ELSE l.{s}_DEL15 END AS {s}_DEL15, "
+            f"CASE WHEN r.n_{s}_DELAY IS NOT NULL THEN CAST(least(12, greatest(-2, floor({d} / 15))) AS INTEGER) "
+            f"ELSE l.{s}_DELAY_GROUP END AS {s}_DELAY_GROUP"
+        )
+
+    return f"""WITH d AS ({DEDUPE_LOADED_LINES_SQL}),
+l AS (SELECT src_file, src_line, TRY_CAST(trim(FL_DATE, ' ') AS DATE) AS FL_DATE,
+  trim(UNIQUE_CARRIER, ' ') AS UNIQUE_CARRIER, {typed} FROM d),
+r AS (SELECT FL_DATE, UNIQUE_CARRIER, FL_NUM, ORIGIN_AIRPORT_ID, max(revised_at) AS last_revised_at, {latest}
+  FROM ontime_revisions GROUP BY 1, 2, 3, 4)
+SELECT l.src_file, l.src_line, l.FL_DATE, l.UNIQUE_CARRIER, l.FL_NUM, l.ORIGIN_AIRPORT_ID,
+  CAST({fields['DEP_TIME']} AS INTEGER) AS DEP_TIME, CAST({fields['DEP_DELAY']} AS INTEGER) AS DEP_DELAY, {side('DEP')},
+  CAST({fields['ARR_TIME']} AS INTEGER) AS ARR_TIME, CAST({fields['ARR_DELAY']} AS INTEGER) AS ARR_DELAY, {side('ARR')},
+  CAST({fields['CANCELLED']} AS INTEGER) AS CANCELLED, CAST({fields['DIVERTED']} AS INTEGER) AS DIVERTED,
+  CAST({fields['WEATHER_DELAY']} AS INTEGER) AS WEATHER_DELAY, r.last_revised_at
+FROM l LEFT JOIN r ON l.FL_DATE = r.FL_DATE AND l.UNIQUE_CARRIER = r.UNIQUE_CARRIER AND l.FL_NUM = r.FL_NUM
+  AND l.ORIGIN_AIRPORT_ID = r.ORIGIN_AIRPORT_ID"""
+
+
+MERGE_LEG_REVISIONS_SQL = _merge_sql()

@@ -64,7 +64,7 @@ def _keyed(cols, rows, key):
     return out
 
 
-def assert_same_rows(df, sql: str, data_dir: str, *, check_names: bool = True, line_key=("src_file", "src_line")) -> int:
+def assert_same_rows(df, sql: str, data_dir: str, *, check_names: bool = True, line_key=None) -> int:
     """Assert the Spark DataFrame and the DuckDB query return the same multiset of rows.
 
     Rows sharing ``line_key`` (copies of one raw line) are compared column by
