@@ -10,9 +10,11 @@ of integers (``-5.00``) and junk (``NA``, ``12d``). The lenient integer rule:
 * anything else (``'NA'``, ``'1e3'``, ``'1.2.3'``, ``''``, ``'-'``, a value
   beyond 32 bits) is NULL.
 
-The rule is expressed with regular expressions and ``try_cast`` so it behaves
-the same whether the session runs with ANSI mode on or off, and it stays inside
-whole-stage code generation.
+The rule is expressed with one regular-expression test, a substring and
+``try_cast`` so it behaves the same whether the session runs with ANSI mode on
+or off, and it stays inside whole-stage code generation. Only text that passed
+the test reaches the cast, so the cast fails (and pays for an exception) only
+on an overflowing value.
 """
 
 from __future__ import annotations
@@ -22,9 +24,6 @@ from pyspark.sql import functions as F
 
 # A number with at least one digit or a point: sign, digits, optional fraction.
 _NUMBER_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]*)$"
-# Keeps the sign and the integer digits, inserting a leading zero so that an
-# empty integer part ('.5', '-.') reads as 0.
-_INTEGER_PART = r"^([+-]?)([0-9]*)(?:[.][0-9]*)?$"
 
 
 def trim_text(col: Column | str) -> Column:
@@ -33,20 +32,23 @@ def trim_text(col: Column | str) -> Column:
     return F.trim(c)
 
 
-def lenient_int(col: Column | str, *, trimmed: bool = False) -> Column:
-    """Type text as a 32-bit integer under the lenient rule (NULL when unreadable)."""
+def _lenient_integer(col: Column | str, kind: str, trimmed: bool) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     s = c if trimmed else F.trim(c)
-    digits = F.regexp_replace(s, _INTEGER_PART, "$10$2")
-    return F.when(s.rlike(_NUMBER_TEXT), digits.try_cast("int"))
+    # Sign and integer digits, before any point; an empty integer part reads as 0.
+    head = F.substring_index(s, ".", 1)
+    digits = F.when(head.isin("", "+", "-"), F.lit("0")).otherwise(head)
+    return F.when(s.rlike(_NUMBER_TEXT), digits.try_cast(kind))
+
+
+def lenient_int(col: Column | str, *, trimmed: bool = False) -> Column:
+    """Type text as a 32-bit integer under the lenient rule (NULL when unreadable)."""
+    return _lenient_integer(col, "int", trimmed)
 
 
 def lenient_long(col: Column | str, *, trimmed: bool = False) -> Column:
     """As :func:`lenient_int`, for 64-bit integers."""
-    c = F.col(col) if isinstance(col, str) else col
-    s = c if trimmed else F.trim(c)
-    digits = F.regexp_replace(s, _INTEGER_PART, "$10$2")
-    return F.when(s.rlike(_NUMBER_TEXT), digits.try_cast("bigint"))
+    return _lenient_integer(col, "bigint", trimmed)
 
 
 def strict_date(col: Column | str) -> Column:

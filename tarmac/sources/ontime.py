@@ -92,9 +92,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_splits(df: DataFrame, key: list[str]) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the session has task slots.
+
+    A month of lines can come as one file with a single row group, which Parquet
+    cannot split; every per-line expression (trimming and typing some thirty
+    text fields) would then run in one task. Such an input is hash-partitioned
+    on ``key`` across the slots. An input large enough to matter arrives in at
+    least as many splits as there are slots and is read as is, with no shuffle.
+    Filters and column pruning still reach the scan below the exchange.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, *key)
+
+
 def read_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw on-time lines (``ontime_raw``)."""
-    return read_table(spark, data_dir, "ontime_raw")
+    """The raw on-time lines (``ontime_raw``), spread over the task slots when under-split."""
+    return spread_splits(read_table(spark, data_dir, "ontime_raw"), LINE_ID)
 
 
 def read_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
