@@ -202,8 +202,11 @@ def split_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, bad.dropDuplicates(LINE_ID)
 
 
-def quarantine_and_clean(raw: DataFrame, quarantine_path: str, mode: str = "overwrite") -> DataFrame:
-    """Write bad lines with their reasons to ``quarantine_path``; return clean legs of the other lines."""
+def quarantine_and_clean(raw: DataFrame, quarantine_path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write bad lines with their reasons to ``quarantine_path``; return clean legs of the other lines.
+
+    The quarantine folder must be new unless the caller passes another save mode.
+    """
     valid, bad = split_lines(raw)
     bad.write.mode(mode).parquet(quarantine_path)
     return clean_lines(valid)
