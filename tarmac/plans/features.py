@@ -140,6 +140,22 @@ def with_flight_sequences(
     return mixed.drop("__arr_pos", "__dep_pos")
 
 
+def has_feature_row() -> Column:
+    """Whether a clean leg becomes a feature row: it has a flight date and both time blocks.
+
+    The staged row losses of :func:`build_flight_features` are plain filters,
+    so jobs that need only which legs survive (dictionary fits, per-row
+    summaries) apply this predicate instead of computing the sequences.
+    """
+    return F.col(DATE).isNotNull() & F.col("DEP_TIME_BLK").isNotNull() & F.col("ARR_TIME_BLK").isNotNull()
+
+
+def feature_legs(clean: DataFrame, holidays: Sequence[str] | None = None) -> DataFrame:
+    """The clean legs that become feature rows, with their holiday flag; no shuffle."""
+    flag = holiday_flag(DATE) if holidays is None else holiday_flag(DATE, holidays)
+    return clean.where(has_feature_row()).withColumn("HOLIDAYS", flag)
+
+
 def build_flight_features(
     clean: DataFrame,
     *,
@@ -326,7 +342,8 @@ def prior_only_running_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def departures_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows numbered in (date, origin id as text, scheduled departure, row id) order."""
-    feats = flight_features(spark, data_dir).select(*LINE_ID, DATE, ORIGIN, "CRS_DEP_TIME")
+    legs = feature_legs(clean_lines(read_raw_lines(spark, data_dir)))
+    feats = legs.select(*LINE_ID, DATE, ORIGIN, "CRS_DEP_TIME")
     order = [F.col(DATE), F.col(ORIGIN).cast("string"), F.col("CRS_DEP_TIME"), *_cols(LINE_ID)]
     numbered = number_rows(feats, order, out="position")
     return numbered.select("position", *LINE_ID, DATE, ORIGIN, "CRS_DEP_TIME")

@@ -16,7 +16,7 @@ from tarmac.functions.clock import clock_difference, elapsed_minutes, minute_of_
 from tarmac.functions.lookups import delay_group_code, holiday_flag, state_name, time_block_code
 from tarmac.operators.numbering import number_rows
 from tarmac.plans.cleaning import clean_lines
-from tarmac.plans.features import flight_features
+from tarmac.plans.features import feature_legs, flight_features
 from tarmac.sources.ontime import LINE_ID, read_raw_lines
 
 
@@ -185,9 +185,9 @@ def route_block_time_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holiday_delay_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights, mean delays and late share on holiday-period days versus other days."""
+    legs = feature_legs(clean_lines(read_raw_lines(spark, data_dir)))
     return (
-        flight_features(spark, data_dir)
-        .groupBy("HOLIDAYS")
+        legs.groupBy("HOLIDAYS")
         .agg(
             F.count(F.lit(1)).alias("flights"),
             _mean("ARR_DELAY_NEW").alias("mean_arr_delay"),
