@@ -10,7 +10,7 @@ few iterations.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.plans.cleaning import clean_lines
@@ -52,8 +52,8 @@ def pagerank(
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("score", F.lit(None).cast("double"))
-    if n > MAX_BROADCAST_NODES:
-        raise ValueError(f"{n} nodes exceed the broadcast bound {MAX_BROADCAST_NODES}")
+    # Beyond the bound the score vector is joined to the edges with a shuffle.
+    small = n <= MAX_BROADCAST_NODES
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out"))
     transitions = (
         edges.join(out_weight, "src")
@@ -62,14 +62,14 @@ def pagerank(
     )
     # Mass is conserved: with x(v) = d * inflow(v), every node also receives
     # (1 - sum(x)) / N, which covers both the teleport term and the mass of
-    # dangling nodes. The sum runs over the score vector, whose size is bounded.
-    everyone = Window.partitionBy(F.lit(0))
+    # dangling nodes. The sum is a global aggregate (partial sums per task, one
+    # value), evaluated as a scalar subquery.
     scores = nodes.select("node", F.lit(1.0 / n).alias("score"))
     iteration = 0
     while iteration < max_iterations:
         previous = scores
         for _ in range(check_every):
-            spread = F.broadcast(scores)
+            spread = F.broadcast(scores) if small else scores
             walk = (
                 transitions.join(spread, transitions["src"] == spread["node"])
                 .groupBy("dst")
@@ -78,7 +78,8 @@ def pagerank(
             x = nodes.join(walk, nodes["node"] == walk["dst"], "left").select(
                 "node", (F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("x")
             )
-            scores = x.select("node", (F.col("x") + (1.0 - F.sum("x").over(everyone)) / n).alias("score"))
+            mass = x.agg(F.sum("x")).scalar()
+            scores = x.select("node", (F.col("x") + (F.lit(1.0) - mass) / F.lit(n)).alias("score"))
             iteration += 1
         scores = scores.checkpoint(eager=True)
         change = (
