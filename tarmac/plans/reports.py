@@ -16,7 +16,8 @@ from tarmac.functions.clock import clock_difference, elapsed_minutes, minute_of_
 from tarmac.functions.lookups import delay_group_code, holiday_flag, state_name, time_block_code
 from tarmac.operators.numbering import number_rows
 from tarmac.plans.cleaning import clean_lines
-from tarmac.plans.features import feature_legs, flight_features
+from tarmac.operators.sequence import ordered_window, previous_value
+from tarmac.plans.features import feature_legs, flight_arrival_order, flight_features
 from tarmac.sources.ontime import LINE_ID, read_raw_lines
 
 
@@ -198,18 +199,23 @@ def holiday_delay_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delay_propagation_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often a leg is late after its flight number's previous leg was late (or on time)."""
+    """How often a leg is late after its flight number's previous leg was late (or on time).
+
+    The previous-leg flag is the feature table's, computed over the legs that
+    become feature rows with the one window it needs (a single exchange on date
+    and flight number); copies of a line carry equal values, so their order
+    among themselves does not change the counts.
+    """
+    legs = feature_legs(clean_lines(read_raw_lines(spark, data_dir)))
+    by_arrival = ordered_window(["FL_DATE", "FL_NUM"], flight_arrival_order())
+    flagged = legs.withColumn("ARR_DELAY_FNUMBER_BEFORE", previous_value("ARR_DEL15", by_arrival))
     after_late = F.col("ARR_DELAY_FNUMBER_BEFORE") == 1
     after_on_time = F.col("ARR_DELAY_FNUMBER_BEFORE") == 0
-    return (
-        flight_features(spark, data_dir)
-        .groupBy("UNIQUE_CARRIER")
-        .agg(
-            F.count_if(after_late).alias("after_late"),
-            _mean(F.when(after_late, F.col("ARR_DEL15"))).alias("late_after_late"),
-            F.count_if(after_on_time).alias("after_on_time"),
-            _mean(F.when(after_on_time, F.col("ARR_DEL15"))).alias("late_after_on_time"),
-        )
+    return flagged.groupBy("UNIQUE_CARRIER").agg(
+        F.count_if(after_late).alias("after_late"),
+        _mean(F.when(after_late, F.col("ARR_DEL15"))).alias("late_after_late"),
+        F.count_if(after_on_time).alias("after_on_time"),
+        _mean(F.when(after_on_time, F.col("ARR_DEL15"))).alias("late_after_on_time"),
     )
 
 
