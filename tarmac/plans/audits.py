@@ -81,36 +81,35 @@ def conflicting_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A column differs when its trimmed text (NULL counting as a value) is not the
     same on all lines: either two non-NULL texts differ (min != max) or NULL and
-    non-NULL are mixed. Both tests are plain partial aggregates.
+    non-NULL are mixed. Legs delivered more than once are found first with a
+    narrow hash aggregation of (leg key, line id); only their lines, a small
+    share of all lines, go through the wide comparison.
     """
     raw = read_raw_lines(spark, data_dir)
-    key = [F.trim(c).alias(c) for c in ("FL_DATE", "UNIQUE_CARRIER", "FL_NUM", "ORIGIN_AIRPORT_ID")]
+    leg = ["FL_DATE", "UNIQUE_CARRIER", "FL_NUM", "ORIGIN_AIRPORT_ID"]
     names = sorted(SOURCE_COLUMN_NAMES)
-    values = [F.trim(c).alias(f"__v_{c}") for c in names]
-    legs = raw.select(*key, *LINE_ID, *values).where(
-        F.col("FL_DATE").isNotNull()
-        & F.col("UNIQUE_CARRIER").isNotNull()
-        & F.col("FL_NUM").isNotNull()
-        & F.col("ORIGIN_AIRPORT_ID").isNotNull()
+    keyed = raw.select(
+        *[F.trim(c).alias(c) for c in leg], *LINE_ID, *[F.trim(c).alias(f"__v_{c}") for c in names]
+    ).where(F.col("FL_DATE").isNotNull() & F.col("UNIQUE_CARRIER").isNotNull()
+            & F.col("FL_NUM").isNotNull() & F.col("ORIGIN_AIRPORT_ID").isNotNull())
+    repeated = (
+        keyed.select(*leg, *LINE_ID)
+        .groupBy(*leg)
+        .agg(F.count_distinct(*[F.col(c) for c in LINE_ID]).alias("lines"))
+        .where(F.col("lines") >= 2)
     )
-    aggs = [F.count_distinct(*[F.col(c) for c in LINE_ID]).alias("lines"), F.count(F.lit(1)).alias("__rows")]
+    lines = keyed.join(_bounded_broadcast(repeated), leg, "inner")
+    aggs = [F.count(F.lit(1)).alias("__rows")]
     for c in names:
         v = F.col(f"__v_{c}")
         aggs += [F.min(v).alias(f"__min_{c}"), F.max(v).alias(f"__max_{c}"), F.count(v).alias(f"__n_{c}")]
-    grouped = legs.groupBy("FL_DATE", "UNIQUE_CARRIER", "FL_NUM", "ORIGIN_AIRPORT_ID").agg(*aggs)
+    grouped = lines.groupBy(*leg, "lines").agg(*aggs)
     differs = []
     for c in names:
         n = F.col(f"__n_{c}")
         mixed_null = (n > 0) & (n < F.col("__rows"))
         differs.append(F.when((F.col(f"__min_{c}") != F.col(f"__max_{c}")) | mixed_null, F.lit(c)))
-    return grouped.where(F.col("lines") >= 2).select(
-        "FL_DATE",
-        "UNIQUE_CARRIER",
-        "FL_NUM",
-        "ORIGIN_AIRPORT_ID",
-        "lines",
-        F.array_compact(F.array(*differs)).alias("differing_columns"),
-    )
+    return grouped.select(*leg, "lines", F.array_compact(F.array(*differs)).alias("differing_columns"))
 
 
 def late_lines_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
