@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The 37 source columns the preparation reads, in the order of the typed
@@ -126,3 +127,47 @@ def read_airports(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The carrier code history (``carriers``)."""
     return read_table(spark, data_dir, "carriers")
+
+
+# Splits of text files are few per file (one per block), so the per-split
+# line counts are broadcast up to this many splits and joined with a shuffle beyond.
+MAX_BROADCAST_SPLITS = 1_000_000
+
+
+def read_csv_lines(spark: SparkSession, path: str, columns: list[str] | None = None, sep: str = ",") -> DataFrame:
+    """On-time CSV files as raw lines: every column text, an empty field NULL, plus provenance.
+
+    ``src_file`` is the file's path and ``src_line`` the line number in it (the
+    header is line 1), computed without reading any file in one task: each
+    split's lines are numbered in place, and a small table of line counts per
+    split (one row per split) gives every split its offset in its file.
+    ``ingested_at`` is the file's modification time. Lines are parsed with the
+    given column names (by default the monthly file's columns) and ``sep``; a
+    quoted field may not span lines.
+    """
+    names = list(columns or RAW_TEXT_COLUMNS)
+    text = spark.read.text(path).select(
+        "value",
+        F.col("_metadata.file_path").alias("src_file"),
+        F.col("_metadata.file_block_start").alias("__block"),
+        F.col("_metadata.file_modification_time").alias("ingested_at"),
+        F.monotonically_increasing_id().alias("__mid"),
+    )
+    blocks = text.groupBy("src_file", "__block").agg(
+        F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first")
+    )
+    earlier = Window.partitionBy("src_file").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(
+        "src_file", "__block", "__first", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before")
+    )
+    if offsets.limit(MAX_BROADCAST_SPLITS + 1).count() <= MAX_BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
+    numbered = text.join(offsets, ["src_file", "__block"]).withColumn(
+        "src_line", (F.col("__before") + F.col("__mid") - F.col("__first") + 1).cast("long")
+    )
+    schema = ", ".join(f"`{n}` string" for n in names)
+    options = {"sep": sep, "quote": "\"", "escape": "\"", "nullValue": "", "mode": "PERMISSIVE"}
+    parsed = F.from_csv(F.col("value"), schema, options)
+    return numbered.where(F.col("src_line") > 1).select(
+        parsed.alias("__f"), "src_file", "src_line", "ingested_at"
+    ).select(*[F.col("__f").getField(n).alias(n) for n in names], "src_file", "src_line", "ingested_at")

@@ -138,3 +138,27 @@ def test_pagerank_matches_dense_power_iteration(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for v in nodes:
         assert abs(got[v] - x[index[v]]) < 1e-9
+
+
+def test_csv_lines_round_trip_with_line_numbers(spark, sf0001):
+    import csv
+
+    from tarmac.sources.ontime import RAW_TEXT_COLUMNS, read_csv_lines
+
+    rows = pq.read_table(os.path.join(sf0001, "ontime_raw.parquet")).select(RAW_TEXT_COLUMNS).to_pylist()
+    folder = os.path.join(_scratch(), "csv")
+    os.makedirs(folder)
+    halves = {"m1.csv": rows[: len(rows) // 2], "m2.csv": rows[len(rows) // 2:]}
+    for name, part in halves.items():
+        with open(os.path.join(folder, name), "w", newline="") as fh:
+            writer = csv.writer(fh)
+            writer.writerow(RAW_TEXT_COLUMNS)
+            for r in part:
+                writer.writerow(["" if r[c] is None else r[c] for c in RAW_TEXT_COLUMNS])
+    got = read_csv_lines(spark, folder).collect()
+    assert len(got) == len(rows)
+    for name, part in halves.items():
+        lines = sorted((r for r in got if r["src_file"].endswith(name)), key=lambda r: r["src_line"])
+        assert [r["src_line"] for r in lines] == list(range(2, len(part) + 2))
+        for r, original in zip(lines, part):
+            assert all(r[c] == (original[c] or None) for c in RAW_TEXT_COLUMNS)
