@@ -20,19 +20,24 @@ from tarmac.llm.text import one_space
 from tarmac.session import fresh_dir
 from tarmac.sources.tables import BatchLog
 
-_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Every partition has a store of its own; disk reserved ahead would exceed what small ones hold.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 @contextmanager
 def _state_on_disk(spark: SparkSession):
-    """A query takes its settings when it starts; the session's own value comes back after that."""
-    before = spark.conf.get(_STORE)
-    spark.conf.set(_STORE, _ON_DISK)
+    """A query takes its settings when it starts; the session's own values come back after that."""
+    before = {name: spark.conf.get(name, None) for name in _ON_DISK}
+    for name, value in _ON_DISK.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_STORE, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def sha256(text):
