@@ -132,12 +132,18 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, documents: DataFrame, perce
     return pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
 
 
-def _with_sizes(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Counted pairs (a, b, shared) that share enough of their prefixes and are not too unequal in size."""
-    a, b = (sets.select(F.col("set_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("need").alias(f"need_{x}")) for x in "ab")
+def _promising(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the counted pairs (a, b, shared) that can still be similar.
+
+    What two sets share lies in both prefixes, or in the rest of the set whose
+    prefix ends first; even if all of that rest were shared, it must suffice.
+    """
+    a, b = (sets.select(F.col("set_id").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in ("n_shingles", "need", "rest")]) for x in "ab")
     enough = F.col("shared") >= F.least("need_a", "need_b")
-    close = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    return pairs.join(a, "a").join(b, "b").where(enough & close).select("a", "b")
+    most = F.col("shared") + F.greatest("rest_a", "rest_b")
+    both = F.col("n_shingles_a") + F.col("n_shingles_b")
+    close = 100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b")
+    return pairs.join(a, "a").join(b, "b").where(enough & close & (most * (100 + percent) >= percent * both)).select("a", "b")
 
 
 def similar_documents(documents: DataFrame) -> DataFrame:
@@ -152,7 +158,10 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     rows = saved(document_prefixes(documents, shingle_counts(documents)), "prefixes")
     sets = rows.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("need").alias("need")
+        F.min("doc_id").alias("doc_id"),
+        F.first("n_shingles").alias("n_shingles"),
+        F.first("need").alias("need"),
+        F.first(F.col("n_shingles") - F.size("prefix")).alias("rest"),
     )
     sets = saved(sets, "sets")
     same = Window.partitionBy("shingle")
@@ -161,7 +170,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     shared = saved(found.where("pivot != last").select("set_id", "shingle", "pivot").distinct(), "shared")
 
     first = shared.where("set_id != pivot").groupBy(F.col("pivot").alias("a"), F.col("set_id").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
-    tried = saved(_with_sizes(first, sets, PERCENT), "tried")
+    tried = saved(_promising(first, sets, PERCENT), "tried")
     links = saved(similar_pairs(tried, sets, documents), "links")
     groups = connected_components(links)
 
@@ -174,7 +183,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     others = placed.where("group != main").select("shingle", F.col("set_id").alias("x"), F.col("group").alias("group_x"))
     meet = others.join(placed, "shingle").where("group != group_x and (group = main or set_id > x)")
     meet = meet.groupBy(F.least("x", "set_id").alias("a"), F.greatest("x", "set_id").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
-    rest = saved(_with_sizes(meet, sets, PERCENT).join(tried, ["a", "b"], "left_anti"), "tried")
+    rest = saved(_promising(meet, sets, PERCENT).join(tried, ["a", "b"], "left_anti"), "tried")
     more = saved(similar_pairs(rest, sets, documents), "links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
