@@ -63,9 +63,10 @@ def subsequence_kernel(left: np.ndarray, right: np.ndarray, order: int = 3) -> n
 
 @dataclass
 class ToxicityModel:
-    """Landmarks and the weights of a word's similarity to them."""
+    """Landmarks, the telling ones first, and the weights of a word's similarity to them."""
 
     landmarks: list[str]
+    telling: int | None = None
     weights: np.ndarray | None = None
     bias: float = 0.0
     scale: tuple[float, float] = (1.0, 0.0)
@@ -75,9 +76,9 @@ class ToxicityModel:
     def __getstate__(self):
         return self.__dict__ | {"known": {}, "rows": []}
 
-    def similarities(self, words: list[str]) -> np.ndarray:
-        """Kernel of each word and landmark, 1 for equal ones."""
-        marks = _codes(self.landmarks, max(map(len, self.landmarks)))
+    def similarities(self, words: list[str], first: int | None = None) -> np.ndarray:
+        """Kernel of each word and (of the ``first``) landmarks, 1 for equal ones."""
+        marks = _codes(self.landmarks[:first], max(map(len, self.landmarks[:first])))
         norm = np.sqrt(subsequence_kernel(marks, marks))
         out = np.zeros((len(words), len(marks)), np.float32)
         pieces = [(i, w[at : at + _CHUNK]) for i, w in enumerate(words) for at in range(0, max(1, len(w) - _CHUNK // 2), _CHUNK // 2)]
@@ -92,17 +93,18 @@ class ToxicityModel:
         return out
 
     def _learn(self, tokens: list[str]) -> None:
-        """Remember the place of each token's similarities (-1: near no landmark)."""
+        """Remember the place of each token's similarities (-1: near no telling one)."""
         if len(self.known) > _MOST_WORDS:
             self.known.clear()
             self.rows.clear()
         new = [t for t in tokens if t not in self.known]
         words = [_MARKS.sub("", t) for t in new]
         unique = list(dict.fromkeys(words))
-        close = self.similarities(unique)
-        near = np.flatnonzero(close.max(axis=1, initial=0) >= NEAR)
+        # Only what looks like a telling word, which few words do, is compared with the harmless ones.
+        near = np.flatnonzero(self.similarities(unique, self.telling).max(axis=1, initial=0) >= NEAR)
+        close = self.similarities([unique[i] for i in near])
         place = {unique[i]: len(self.rows) + n for n, i in enumerate(near)}
-        self.rows.extend(np.where(close[near] >= NEAR, close[near], 0))
+        self.rows.extend(np.where(close >= NEAR, close, 0))
         self.known.update((t, place.get(w, -1)) for t, w in zip(new, words, strict=True))
 
     def near_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -212,10 +214,10 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_R
     labelled = saved(documents.select("doc_id", "text").join(F.broadcast(parts[0].union(parts[1])), "doc_id").select("text", "toxic"), "labelled")
     telling, harmless = choose_landmarks(labelled)
     if not telling:
-        return ToxicityModel([" "], np.zeros(1), -30.0)
+        return ToxicityModel([" "], None, np.zeros(1), -30.0)
     landmarks = telling + harmless
     first = np.append(np.ones(len(telling)), np.zeros(len(harmless)))
-    model = ToxicityModel(landmarks, first)
+    model = ToxicityModel(landmarks, len(telling), first)
 
     def worst_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
