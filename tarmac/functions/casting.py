@@ -23,7 +23,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A number with at least one digit or a point: sign, digits, optional fraction.
-_NUMBER_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]*)$"
+_NUMBER_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]*)\z"
 
 
 def trim_text(col: Column | str) -> Column:
@@ -55,4 +55,4 @@ def strict_date(col: Column | str) -> Column:
     """Read trimmed ``yyyy-MM-dd`` text as a date; anything else (or an impossible day) is NULL."""
     c = F.col(col) if isinstance(col, str) else col
     s = F.trim(c)
-    return F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(s, "yyyy-MM-dd"))
+    return F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(s, "yyyy-MM-dd"))

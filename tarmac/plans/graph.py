@@ -60,13 +60,11 @@ def pagerank(
         .select("src", "dst", (F.col("weight") / F.col("out")).alias("p"))
         .checkpoint(eager=True)
     )
-    # Mass is conserved: with x(v) = d * inflow(v), every node also receives
-    # (1 - sum(x)) / N, which covers both the teleport term and the mass of
-    # dangling nodes. The sum is a global aggregate (partial sums per task, one
-    # value), evaluated as a scalar subquery.
-    scores = nodes.select("node", F.lit(1.0 / n).alias("score"))
-    iteration = 0
-    while iteration < max_iterations:
+    # The teleport term and the mass of dangling nodes reach all nodes alike, so
+    # they only scale the scores: leave the latter out, and divide by the sum at the end.
+    start = (1 - damping) / n
+    scores = nodes.select("node", F.lit(start).alias("score"))
+    for _ in range(0, max_iterations, check_every):
         previous = scores
         for _ in range(check_every):
             spread = F.broadcast(scores) if small else scores
@@ -75,21 +73,18 @@ def pagerank(
                 .groupBy("dst")
                 .agg(F.sum(F.col("p") * F.col("score")).alias("inflow"))
             )
-            x = nodes.join(walk, nodes["node"] == walk["dst"], "left").select(
-                "node", (F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("x")
+            scores = nodes.join(walk, nodes["node"] == walk["dst"], "left").select(
+                "node", (F.lit(damping) * F.coalesce("inflow", F.lit(0.0)) + F.lit(start)).alias("score")
             )
-            mass = x.agg(F.sum("x")).scalar()
-            scores = x.select("node", (F.col("x") + (F.lit(1.0) - mass) / F.lit(n)).alias("score"))
-            iteration += 1
         scores = scores.checkpoint(eager=True)
-        change = (
+        change, total = (
             scores.join(previous.withColumnRenamed("score", "old"), "node")
-            .agg(F.sum(F.abs(F.col("score") - F.col("old"))).alias("d"))
-            .collect()[0]["d"]
+            .agg(F.sum(F.abs(F.col("score") - F.col("old"))), F.sum("score"))
+            .first()
         )
-        if change is not None and change < tolerance:
-            break
-    return scores
+        if change < tolerance * total:
+            return scores.select("node", (F.col("score") / F.lit(total)).alias("score"))
+    raise RuntimeError(f"the scores still changed by {change} after {max_iterations} iterations")
 
 
 def airport_hub_scores(spark: SparkSession, data_dir: str) -> DataFrame:

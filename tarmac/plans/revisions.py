@@ -38,7 +38,7 @@ def typed_legs_for_merge(lines: DataFrame) -> DataFrame:
     """The leg table the revisions update: line id, leg key (date typed) and revisable fields."""
     return lines.select(
         *LINE_ID,
-        F.try_to_date(F.trim("FL_DATE"), "yyyy-MM-dd").alias("FL_DATE"),
+        F.trim("FL_DATE").try_cast("date").alias("FL_DATE"),
         F.trim("UNIQUE_CARRIER").alias("UNIQUE_CARRIER"),
         *[lenient_int(c).alias(c) for c in _LEG_INT_COLUMNS],
         F.lit(None).cast("timestamp").alias("last_revised_at"),

@@ -49,6 +49,17 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([base, "tarmac", *[p.strip("/") for p in parts]])
 
 
+def kept_dir(spark: SparkSession, *parts: str) -> str:
+    """As :func:`work_dir`, but the same folder in every session with the same setting.
+
+    Spark adds a new folder to ``spark.checkpoint.dir`` for each session; work to
+    be resumed later must lie outside it.
+    """
+    configured = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    base = configured.rstrip("/") if configured else checkpoint_dir(spark)
+    return "/".join([base, "tarmac", *[p.strip("/") for p in parts]])
+
+
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unused folder under :func:`work_dir` (one per call)."""
     return work_dir(spark, *parts, uuid.uuid4().hex)

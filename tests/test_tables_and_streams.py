@@ -162,3 +162,24 @@ def test_csv_lines_round_trip_with_line_numbers(spark, sf0001):
         assert [r["src_line"] for r in lines] == list(range(2, len(part) + 2))
         for r, original in zip(lines, part):
             assert all(r[c] == (original[c] or None) for c in RAW_TEXT_COLUMNS)
+
+
+def test_streams_read_tables_saved_as_folders(spark, sf0001, tmp_path):
+    from tarmac.plans.revisions import merge_leg_revisions
+    from tarmac.streaming.ontime import stream_merge_leg_revisions
+
+    for name in ("ontime_raw", "ontime_revisions"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    streamed, merged = stream_merge_leg_revisions(spark, str(tmp_path)), merge_leg_revisions(spark, sf0001)
+    assert sorted(map(str, streamed.collect())) == sorted(map(str, merged.collect()))
+
+
+def test_saved_work_lies_in_the_same_folder_in_every_session(spark):
+    from tarmac.session import CHECKPOINT_CONF, kept_dir
+
+    before = spark.conf.get(CHECKPOINT_CONF, None)
+    spark.conf.set(CHECKPOINT_CONF, "/shared/work")
+    try:
+        assert kept_dir(spark, "job") == "/shared/work/tarmac/job"
+    finally:
+        spark.conf.unset(CHECKPOINT_CONF) if before is None else spark.conf.set(CHECKPOINT_CONF, before)
