@@ -174,12 +174,9 @@ def test_streams_read_tables_saved_as_folders(spark, sf0001, tmp_path):
     assert sorted(map(str, streamed.collect())) == sorted(map(str, merged.collect()))
 
 
-def test_saved_work_lies_in_the_same_folder_in_every_session(spark):
-    from tarmac.session import CHECKPOINT_CONF, kept_dir
-
-    before = spark.conf.get(CHECKPOINT_CONF, None)
-    spark.conf.set(CHECKPOINT_CONF, "/shared/work")
-    try:
-        assert kept_dir(spark, "job") == "/shared/work/tarmac/job"
-    finally:
-        spark.conf.unset(CHECKPOINT_CONF) if before is None else spark.conf.set(CHECKPOINT_CONF, before)
+def test_saved_work_lies_outside_the_folder_of_the_session(spark):
+    from tarmac.session import CHECKPOINT_CONF, checkpoint_dir, kept_dir
+
+    configured = spark.conf.get(CHECKPOINT_CONF, None)
+    base = configured.rstrip("/") if configured else checkpoint_dir(spark)
+    assert kept_dir(spark, "job") == f"{base}/tarmac/job"
