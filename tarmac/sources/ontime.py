@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tarmac.session import checkpoint_dir
+
 # The 37 source columns the preparation reads, in the order of the typed
 # schema, with their target types. Extra raw columns are ignored; a missing one
 # is an error when the schema is applied.
@@ -132,6 +136,8 @@ def read_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
 # Splits of text files are few per file (one per block), so the per-split
 # line counts are broadcast up to this many splits and joined with a shuffle beyond.
 MAX_BROADCAST_SPLITS = 1_000_000
+# Each different header line adds a branch to the parsing; more than these point to files without a header.
+MAX_HEADERS = 100
 
 
 def read_csv_lines(spark: SparkSession, path: str, columns: list[str] | None = None, sep: str = ",") -> DataFrame:
@@ -141,9 +147,11 @@ def read_csv_lines(spark: SparkSession, path: str, columns: list[str] | None = N
     header is line 1), computed without reading any file in one task: each
     split's lines are numbered in place, and a small table of line counts per
     split (one row per split) gives every split its offset in its file.
-    ``ingested_at`` is the file's modification time. Lines are parsed with the
-    given column names (by default the monthly file's columns) and ``sep``; a
-    quoted field may not span lines.
+    ``ingested_at`` is the file's modification time. ``columns`` (by default those
+    of the monthly file) are found by their names in each file's own header, so
+    files may order them differently and hold others; a file that lacks one fails.
+    Blank lines are numbered but give no row. A quoted field may not span lines: a
+    line that ends inside quotes fails, too.
     """
     names = list(columns or RAW_TEXT_COLUMNS)
     text = spark.read.text(path).select(
@@ -154,20 +162,43 @@ def read_csv_lines(spark: SparkSession, path: str, columns: list[str] | None = N
         F.monotonically_increasing_id().alias("__mid"),
     )
     blocks = text.groupBy("src_file", "__block").agg(
-        F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first")
+        F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first"), F.min_by("value", "__mid").alias("__line")
     )
     earlier = Window.partitionBy("src_file").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    header = F.first("__line").over(Window.partitionBy("src_file").orderBy("__block"))
     offsets = blocks.select(
-        "src_file", "__block", "__first", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before")
+        "src_file",
+        "__block",
+        "__first",
+        F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"),
+        F.regexp_replace(header, "^\ufeff", "").alias("__header"),
     )
+    checkpoint_dir(spark)
+    offsets = offsets.checkpoint()
+    headers = [r["__header"] for r in offsets.select("__header").distinct().limit(MAX_HEADERS + 1).collect()]
+    if len(headers) > MAX_HEADERS:
+        raise ValueError(f"more than {MAX_HEADERS} different header lines under {path}")
     if offsets.limit(MAX_BROADCAST_SPLITS + 1).count() <= MAX_BROADCAST_SPLITS:
         offsets = F.broadcast(offsets)
     numbered = text.join(offsets, ["src_file", "__block"]).withColumn(
         "src_line", (F.col("__before") + F.col("__mid") - F.col("__first") + 1).cast("long")
     )
-    schema = ", ".join(f"`{n}` string" for n in names)
     options = {"sep": sep, "quote": "\"", "escape": "\"", "nullValue": "", "mode": "PERMISSIVE"}
-    parsed = F.from_csv(F.col("value"), schema, options)
-    return numbered.where(F.col("src_line") > 1).select(
-        parsed.alias("__f"), "src_file", "src_line", "ingested_at"
-    ).select(*[F.col("__f").getField(n).alias(n) for n in names], "src_file", "src_line", "ingested_at")
+    fields = F.lit(None).cast(T.StructType([T.StructField(n, T.StringType()) for n in names]))
+    for line in headers:
+        found = [name.strip() for name in next(csv.reader([line], delimiter=sep), [])]
+        missing = [n for n in names if n not in found]
+        if missing:
+            raise ValueError(f"a file under {path} has no column {', '.join(missing)}")
+        schema = ", ".join(f"c{i} string" for i in range(len(found)))
+        parsed = F.from_csv("value", schema, options)
+        places = [(n, f"c{found.index(n)}") for n in names]
+        # Inside transform the parsed line has a name, so it is parsed once and not once per column.
+        chosen = F.transform(F.array(parsed), lambda row: F.struct(*[row[c].alias(n) for n, c in places]))
+        fields = F.when(F.col("__header") == line, chosen[0]).otherwise(fields)
+    open_quote = F.length(F.regexp_replace("value", '[^"]', "")) % 2 == 1
+    where = F.concat_ws(":", "src_file", "src_line")
+    checked = F.when(open_quote, F.raise_error(F.concat(F.lit("a quoted field spans lines at "), where))).otherwise(fields)
+    lines = numbered.where((F.col("src_line") > 1) & (F.trim("value") != ""))
+    lines = lines.select(checked.alias("__f"), "src_file", "src_line", "ingested_at")
+    return lines.select(*[F.col("__f").getField(n).alias(n) for n in names], "src_file", "src_line", "ingested_at")

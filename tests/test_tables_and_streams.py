@@ -8,6 +8,7 @@ import tempfile
 import numpy as np
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 from tarmac.plans.features import FEATURE_COLUMNS, features_from_raw
 from tarmac.plans.graph import pagerank
@@ -180,3 +181,31 @@ def test_saved_work_lies_outside_the_folder_of_the_session(spark):
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     base = configured.rstrip("/") if configured else checkpoint_dir(spark)
     assert kept_dir(spark, "job") == f"{base}/tarmac/job"
+
+
+def _csv_folder(tmp_path, **files: str) -> str:
+    for name, text in files.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    return str(tmp_path)
+
+
+def test_csv_columns_are_found_by_header_name(spark, tmp_path):
+    from tarmac.sources.ontime import read_csv_lines
+
+    folder = _csv_folder(tmp_path, one='B,A\nb1,"a,1"\n\nb2,\n', two="A,X,B\na3,x,b3\n\n")
+    rows = read_csv_lines(spark, folder, ["A", "B"]).collect()
+    assert sorted((r["src_file"][-7:], r["src_line"], r["A"], r["B"]) for r in rows if r["A"]) == [
+        ("one.csv", 2, "a,1", "b1"),
+        ("two.csv", 2, "a3", "b3"),
+    ]
+    assert [(r["src_line"], r["B"]) for r in rows if not r["A"]] == [(4, "b2")]
+
+
+def test_csv_without_a_column_or_with_a_broken_line_fails(spark, tmp_path):
+    from tarmac.sources.ontime import read_csv_lines
+
+    folder = _csv_folder(tmp_path, one='A,B\na,"b\nc"\n')
+    with pytest.raises(ValueError, match="no column C"):
+        read_csv_lines(spark, folder, ["A", "C"])
+    with pytest.raises(Exception, match="spans lines"):
+        read_csv_lines(spark, folder, ["A", "B"]).collect()
