@@ -330,13 +330,20 @@ def carrier_flight_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prior_only_running_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running delays over strictly earlier legs only, so no feature contains the leg's own delay."""
-    feats = flight_features(spark, data_dir)
-    return feats.select(
+    needed = [*LINE_ID, DATE, ORIGIN, DEST, "FL_NUM", "CRS_DEP_TIME", "CRS_ARR_TIME", "DEP_DELAY_NEW", "ARR_DELAY_NEW"]
+    legs = feature_legs(clean_lines(read_raw_lines(spark, data_dir))).select(*needed)
+    by_origin = ordered_window([DATE, ORIGIN], departure_order())
+    row_id, flight = (*LINE_ID, "__copy"), [DATE, "FL_NUM"]
+
+    def prior(delay: str, keys: Sequence[str], order: Sequence[Column]) -> Column:
+        return running_sum(delay, ordered_window(keys, order), include_current=False)
+
+    return legs.withColumn("__copy", copy_number(by_origin)).select(
         *LINE_ID,
-        (F.col("DEP_DELAY_CUM") - F.col("DEP_DELAY_NEW")).cast("int").alias("DEP_DELAY_CUM_PRIOR"),
-        (F.col("ARR_DELAY_CUM") - F.col("ARR_DELAY_NEW")).cast("int").alias("ARR_DELAY_CUM_PRIOR"),
-        (F.col("CUM_ARR_FNUMBER_DELAY") - F.col("ARR_DELAY_NEW")).cast("int").alias("CUM_ARR_FNUMBER_DELAY_PRIOR"),
-        (F.col("CUM_DEP_FNUMBER_DELAY") - F.col("DEP_DELAY_NEW")).cast("int").alias("CUM_DEP_FNUMBER_DELAY_PRIOR"),
+        prior("DEP_DELAY_NEW", [DATE, ORIGIN], departure_order(row_id)).alias("DEP_DELAY_CUM_PRIOR"),
+        prior("ARR_DELAY_NEW", [DATE, DEST], arrival_order(row_id)).alias("ARR_DELAY_CUM_PRIOR"),
+        prior("ARR_DELAY_NEW", flight, flight_arrival_order(row_id)).alias("CUM_ARR_FNUMBER_DELAY_PRIOR"),
+        prior("DEP_DELAY_NEW", flight, flight_departure_order(row_id)).alias("CUM_DEP_FNUMBER_DELAY_PRIOR"),
     )
 
 
