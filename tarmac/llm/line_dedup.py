@@ -6,9 +6,12 @@ of runs of n lines follow those of 2n, as pairs of ranks one run apart. Lines
 that occur once drop out at the start, since no repeated run holds them.
 
 Suffixes that agree in their first lines form an interval of the sorted suffixes.
-A run counts as a copy when it has enough words; each suffix therefore looks at
-the interval of the fewest lines that do. All but its first run in the order of
-the corpus are deleted; overlapping runs together cover the maximal repeats.
+A run counts as a copy when it has enough words. Two kinds of runs together cover
+every maximal repeat from its first line to its last: the shortest that starts at
+a line, and the shortest of two lines or more that ends at one. (What the run from
+the start of a repeat doesn't reach has enough words before it in the repeat.) All
+but the first of equal runs in the order of the corpus are deleted. No such run has
+more lines than the words it needs, so doubling stops there.
 
 Only DataFrame functions are used, so the work stays in Spark's own operators.
 """
@@ -52,19 +55,26 @@ def later_copies(documents: DataFrame, min_words: int) -> DataFrame:
     """Runs of lines that occurred before: doc, digest, line and last (numbers of the run's lines)."""
     rows = _ranked(saved(corpus_lines(documents, min_words), "lines"), ["hash_1", "hash_2"])
     rows = rows.dropDuplicates([*_DOC, "at"])
-    words, length, last = F.col("words"), F.when(F.col("words") >= min_words, 1), F.when(F.col("words") >= min_words, F.col("line"))
-    for n in range(1, min_words):
-        words = words + _ahead("words", n)
+    # From each line, runs of `length` lines and more, up to the longest that is the shortest to end where it does.
+    words, rest, length = F.col("words"), F.lit(0), F.when(F.col("words") >= min_words, 1)
+    lasts = [F.when(words >= min_words, F.col("line"))]
+    for n in range(1, min_words + (min_words == 1)):
+        before, words, rest = words, words + _ahead("words", n), rest + _ahead("words", n)
         length = F.coalesce(length, F.when(words >= min_words, n + 1))
-        last = F.coalesce(last, F.when(words >= min_words, _ahead("line", n)))
-    rows = saved(rows.select(*_DOC, "at", "line", "rank", length.alias("length"), last.alias("last")), "runs")
+        wanted = (words >= min_words) & (F.lit(n == 1) | (before < min_words) | (rest < min_words))
+        lasts.append(F.when(wanted, _ahead("line", n)))
+    rows = saved(rows.select(*_DOC, "at", "line", "rank", length.alias("length"), F.array_compact(F.array(*lasts)).alias("lasts")), "runs")
 
-    runs, size = [], 1
+    runs, size, most = [], 1, max(2, min_words)
     while True:
         # A run of up to twice the size is known by the ranks of its first and of its last `size` lines.
-        end = F.coalesce(*[F.when(F.col("length") == n, _ahead("rank", n - size)) for n in range(size, min(2 * size, min_words + 1))])
-        runs.append(rows.withColumn("end", end).where("end is not null"))
-        if 2 * size > min_words:
+        ends = [
+            F.struct(F.lit(n).alias("length"), _ahead("rank", n - size).alias("end"), F.get("lasts", n - F.col("length")).alias("last"))
+            for n in range(size, min(2 * size, most + 1))
+        ]
+        found = rows.select(*_DOC, "at", "line", "rank", F.array(*ends).alias("ends"))
+        runs.append(found.select(*_DOC, "at", "line", "rank", F.inline("ends")).where("end is not null and last is not null"))
+        if 2 * size > most:
             break
         pairs = rows.withColumn("next", _ahead("rank", size)).where("next is not null")
         rows = saved(_ranked(pairs.withColumnRenamed("rank", "begin"), ["begin", "next"]), "runs")

@@ -111,6 +111,26 @@ def test_repeated_lines(spark, nothing):
     assert line_dedup.delete_repeated_lines(nothing).count() == 0
 
 
+@pytest.mark.parametrize("min_words", [4, 6])
+def test_repeated_lines_go_to_the_last_line_of_a_run(spark, min_words):
+    rnd = random.Random(min_words)
+    known = ["a b c d", "The End", "x", "y z", "one two three", "", "", "k l m n o p q"]
+    texts = ["a b c d\n\nThe End"] * 2 + ["\n".join(rnd.choices(known, k=rnd.randint(1, 9))) for _ in range(40)]
+    lines = [(i, at, x) for i, t in enumerate(texts) for at, x in enumerate(t.split("\n")) if x]
+    seen, gone = set(), defaultdict(set)
+    for a, (doc, first, _) in enumerate(lines):
+        runs = [lines[a:b] for b in range(a + 1, len(lines) + 1) if lines[b - 1][0] == doc]
+        runs = [(tuple(x for *_, x in run), run[-1][1]) for run in runs if sum(len(x.split()) for *_, x in run) >= min_words]
+        for run, last in runs:
+            if run in seen:
+                gone[doc].update(range(first, last + 1))
+        seen.update(run for run, _ in runs)
+    expected = [(i, "\n".join(x for at, x in enumerate(t.split("\n")) if at not in gone[i]), len(gone[i])) for i, t in enumerate(texts)]
+    found = line_dedup.delete_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), min_words)
+    assert _rows(found) == sorted(expected, key=repr)
+    assert expected[1][1] == ""
+
+
 def test_exact_copies_over_two_runs_and_with_clashing_digests(spark, documents, texts):
     base = fresh_dir(spark, "test")
     log = BatchLog(spark, f"{base}/groups")
