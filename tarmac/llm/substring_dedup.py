@@ -7,7 +7,9 @@ move its text many times over, so suffixes are split by prefix and pruned first:
   its anchor. Equal windows have equal anchors, and neighbouring windows mostly
   share one, so there are about a fifth as many anchors as words.
 * Windows whose anchor occurs in one document only can't repeat and drop out.
-* The rest are grouped by anchor, as suffixes are by a prefix. Groups are read in
+* The rest are grouped by anchor, as suffixes are by a prefix. Where an anchor is
+  too frequent for one group, its windows are grouped by the hash of all their words,
+  so that equal windows still meet but the others spread over tasks. Groups are read in
   batches of bounded size; equal stretches of text are kept once. Sorting the
   suffixes of a batch gives the nodes of their suffix tree: neighbours with 13
   words in common hang below the same deep node, whose smallest document keeps
@@ -30,7 +32,7 @@ from tarmac.llm.words import run_hashes, word_hashes
 
 WINDOW = 13
 ANCHOR = 5
-_BATCH_ROWS = 100_000
+_BATCH_ROWS = 100_000  # also the most stretches that are grouped by their anchor alone
 
 
 def _anchors(words: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -45,6 +47,13 @@ def _anchors(words: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndar
     return starts, least[starts].view(np.int64)
 
 
+def _stretches(starts: np.ndarray, anchors: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Where a new stretch begins: consecutive windows of a text with one anchor, as many as can share one place of it."""
+    new = (np.diff(starts, prepend=-9) != 1) | (np.diff(anchors, prepend=0) != 0) | (np.diff(text, prepend=-1) != 0)
+    at = np.arange(len(starts))
+    return np.flatnonzero((at - np.maximum.accumulate(np.where(new, at, 0))) % (WINDOW - ANCHOR + 1) == 0)
+
+
 def document_anchors(documents: DataFrame) -> DataFrame:
     """Per document: doc, the digest of its words, and its anchors."""
 
@@ -53,7 +62,7 @@ def document_anchors(documents: DataFrame) -> DataFrame:
             words, firsts = word_hashes(batch["text"])
             starts, anchors = _anchors(words, firsts)
             text = np.searchsorted(firsts, starts, side="right") - 1
-            new = np.flatnonzero((np.diff(anchors, prepend=0) != 0) | (np.diff(text, prepend=-1) != 0))
+            new = _stretches(starts, anchors, text)
             offsets = np.searchsorted(text[new], np.arange(batch.num_rows + 1)).astype(np.int32)
             digests = [hashlib.blake2b(words[a:b].tobytes(), digest_size=16).digest() for a, b in zip(firsts[:-1], firsts[1:], strict=True)]
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(anchors[new]))
@@ -63,26 +72,31 @@ def document_anchors(documents: DataFrame) -> DataFrame:
 
 
 def _repeated_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stretches of text whose windows share an anchor that other documents have too."""
+    """Stretches of text whose windows share an anchor that other documents have too; single windows for frequent anchors."""
     for batch in slices(batches, "text"):
         words, firsts = word_hashes(batch["text"])
         starts, anchors = _anchors(words, firsts)
         ends = np.cumsum(np.maximum(np.diff(firsts) - WINDOW + 1, 0))
-        kept, begin = [np.zeros(0, np.int64)], 0
-        for end, shared in zip(ends, batch["shared"], strict=True):
+        kept, frequent, begin = [np.zeros(0, np.int64)], np.zeros(len(anchors), bool), 0
+        for end, shared, often in zip(ends, batch["shared"], batch["frequent"], strict=True):
             kept.append(begin + np.flatnonzero(np.isin(anchors[begin:end], shared.values.to_numpy())))
+            if len(often):
+                frequent[begin:end] = np.isin(anchors[begin:end], often.values.to_numpy())
             begin = end
         kept = np.concatenate(kept)
         if not len(kept):
             continue
-        starts, anchors = starts[kept], anchors[kept]
+        starts, anchors, frequent = starts[kept], anchors[kept], frequent[kept]
         text = np.searchsorted(firsts, starts, side="right") - 1
-        new = np.flatnonzero((np.diff(starts, prepend=-9) != 1) | (np.diff(anchors, prepend=0) != 0) | (np.diff(text, prepend=-1) != 0))
+        new = np.union1d(_stretches(starts, anchors, text), np.flatnonzero(frequent))
+        further = np.zeros(len(new), np.int64)
+        if frequent.any():
+            further = np.where(frequent[new], run_hashes(words, WINDOW)[starts[new]].view(np.int64), 0)
         first, last = starts[new], starts[np.append(new[1:], len(starts)) - 1] + WINDOW
         short = (words >> np.uint64(32)).astype("<u4")
         yield pa.RecordBatch.from_arrays(
-            [pa.array(anchors[new]), batch["doc_id"].take(pa.array(text[new])), pa.array((first - firsts[text[new]]).astype(np.int32)), pa.array([short[a:b].tobytes() for a, b in zip(first, last, strict=True)], pa.binary())],
-            ["anchor", "doc", "at", "words"],
+            [pa.array(anchors[new]), pa.array(further), batch["doc_id"].take(pa.array(text[new])), pa.array((first - firsts[text[new]]).astype(np.int32)), pa.array([short[a:b].tobytes() for a, b in zip(first, last, strict=True)], pa.binary())],
+            ["anchor", "further", "doc", "at", "words"],
         )
 
 
@@ -107,15 +121,15 @@ def earlier_windows(texts: list[bytes], docs: np.ndarray) -> tuple[np.ndarray, n
 
 
 def _search_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Places of windows that occur in a smaller document, from stretches sorted by anchor, words and doc."""
-    held: list[tuple[int, int, int, bytes]] = []
-    last_anchor, last_words = None, None
+    """Places of windows that occur in a smaller document, from stretches sorted by group (anchor and further), words and doc."""
+    held: list[tuple[int, int, bytes]] = []
+    last_group, last_words = None, None
     schema = pa.schema([("doc", pa.int64()), ("places", pa.binary())])
 
     def search() -> pa.RecordBatch:
-        earlier, counts = earlier_windows([x[3] for x in held], np.array([x[1] for x in held]))
+        earlier, counts = earlier_windows([x[2] for x in held], np.array([x[0] for x in held]))
         rows, begin = [], 0
-        for (_, doc, at, _), n in zip(held, counts, strict=True):
+        for (doc, at, _), n in zip(held, counts, strict=True):
             found = np.flatnonzero(earlier[begin : begin + n])
             begin += n
             if len(found):
@@ -124,43 +138,53 @@ def _search_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
     for batch in batches:
         docs, places = [], []
-        for anchor, doc, at, words in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if anchor != last_anchor and len(held) >= _BATCH_ROWS:
+        for *group, doc, at, words in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if group != last_group and len(held) >= _BATCH_ROWS:
                 yield search()
                 held.clear()
-            if anchor == last_anchor and words == last_words and doc > held[-1][1]:
+            if group == last_group and words == last_words and doc > held[-1][0]:
                 # The same stretch came with a smaller document: all its windows did.
                 docs.append(doc)
                 places.append(np.arange(at, at + len(words) // 4 - WINDOW + 1, dtype="<i4").tobytes())
                 continue
-            last_anchor, last_words = anchor, words
-            held.append((anchor, doc, at, words))
+            last_group, last_words = group, words
+            held.append((doc, at, words))
         yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(places, pa.binary())], schema=schema)
     if held:
         yield search()
 
 
-def remove_repeated_passages(documents: DataFrame) -> DataFrame:
+def grouped_stretches(documents: DataFrame, anchors: DataFrame, most: int) -> DataFrame:
+    """Stretches that may repeat: anchor, further, doc, at and words. Equal windows have equal anchor and further.
+
+    ``further`` is 0, or a hash of the whole window for anchors of more than ``most`` stretches.
+    """
+    same = Window.partitionBy("anchor")
+    found = anchors.select("doc", F.explode("anchors").alias("anchor"))
+    found = found.select("doc", "anchor", F.min("doc").over(same).alias("low"), F.max("doc").over(same).alias("high"), F.count("doc").over(same).alias("n"))
+    frequent = F.collect_set(F.when(F.col("n") > most, F.col("anchor")))
+    shared = found.where("low != high").groupBy("doc").agg(F.collect_set("anchor").alias("shared"), frequent.alias("frequent"))
+    shared = shared.withColumnRenamed("doc", "doc_id")
+    return documents.join(shared, "doc_id").mapInArrow(_repeated_stretches, "anchor long, further long, doc long, at int, words binary")
+
+
+def remove_repeated_passages(documents: DataFrame, most_stretches: int = _BATCH_ROWS) -> DataFrame:
     """Every document without the words of passages that start in a smaller ``doc_id`` too.
 
     Words are what white space separates; the text is judged as it came, not as
     other removals leave it. A null text has no words, and texts of fewer than 13
     words keep theirs, as do rows without an id. Rows that repeat an id must repeat
     its text, and keep the same words. An empty table gives no rows; other columns
-    are ignored. Returns doc_id, n_words, n_removed, kept_sha256 and kept_text.
+    are ignored. Anchors of more than ``most_stretches`` are split over tasks, which
+    doesn't change the result. Returns doc_id, n_words, n_removed, kept_sha256 and kept_text.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     anchors = saved(document_anchors(documents), "anchors")
     first = anchors.groupBy("digest").agg(F.min("doc").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     copies = anchors.select("digest", "doc").join(first, "digest")
     copies = saved(copies.where("doc != first").select("doc").distinct(), "copies")
-    same = Window.partitionBy("anchor")
-    found = anchors.join(copies, "doc", "left_anti").select("doc", F.explode("anchors").alias("anchor"))
-    found = found.select("doc", "anchor", F.min("doc").over(same).alias("low"), F.max("doc").over(same).alias("high")).where("low != high")
-    shared = found.groupBy("doc").agg(F.collect_set("anchor").alias("shared")).withColumnRenamed("doc", "doc_id")
-
-    stretches = documents.join(shared, "doc_id").mapInArrow(_repeated_stretches, "anchor long, doc long, at int, words binary")
-    sorted_groups = stretches.repartition("anchor").sortWithinPartitions("anchor", "words", "doc")
+    stretches = grouped_stretches(documents, anchors.join(copies, "doc", "left_anti"), most_stretches)
+    sorted_groups = stretches.repartition("anchor", "further").sortWithinPartitions("anchor", "further", "words", "doc")
     places = sorted_groups.mapInArrow(_search_groups, "doc long, places binary").groupBy("doc").agg(F.collect_list("places").alias("places"))
     removed = saved(places.unionByName(copies.withColumn("places", F.lit(None).cast("array<binary>"))).withColumn("copy", F.col("places").isNull()), "removed")
 

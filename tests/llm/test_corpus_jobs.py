@@ -9,11 +9,13 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tarmac.llm import exact_dedup, line_dedup, mixing, ngram_join, packing, substring_dedup, token_blocks, toxicity, vector_links, warc
 from tarmac.llm.components import connected_components
+from tarmac.llm.words import run_hashes, word_hashes
 from tarmac.session import fresh_dir
 from tarmac.sources.tables import BatchLog
 
@@ -104,6 +106,22 @@ def test_repeated_passages(documents, nothing, texts):
     assert substring_dedup.remove_repeated_passages(nothing).count() == 0
 
 
+def test_frequent_anchors_are_split(spark):
+    rnd = random.Random(8)
+    other = lambda n=8: " ".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    # The phrase with the smallest hash is the anchor of all windows around it.
+    phrase = min((other(5) for _ in range(5000)), key=lambda x: run_hashes(word_hashes(pa.array([x]))[0], 5)[0])
+    texts = [f"{other()} {phrase} {other()}" for _ in range(300)] + ["a " * 60, "a " * 50 + "b"]
+    texts += [f"{t} end" for t in texts[:20]]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    stretches = substring_dedup.grouped_stretches(documents, substring_dedup.document_anchors(documents), most=25)
+    sizes = stretches.groupBy("anchor", "further").agg(F.countDistinct("words").alias("n"))
+    assert sizes.agg(F.max("n")).first()[0] <= 25 and stretches.where("further != 0").count() > 300
+    split = substring_dedup.remove_repeated_passages(documents, most_stretches=25)
+    assert _rows(split) == _rows(substring_dedup.remove_repeated_passages(documents))
+    assert split.where("n_removed > 0").count() >= 21
+
+
 def test_repeated_lines(spark, nothing):
     rows = [(1, "a b c d\nx\n\ny z"), (2, "x\ny z\nnew\na b c d"), (3, "x\n\ny z\na b c d"), (4, None), (5, ""), (6, "x\nother")]
     found = line_dedup.delete_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), min_words=3)
