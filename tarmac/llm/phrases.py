@@ -26,7 +26,8 @@ from tarmac.llm.letters import letter_table, translate
 
 LONGEST = 5
 MOST_PHRASES = 1_000_000  # in a trie; a pass over the words serves so many
-_WORDS_AT_ONCE = 1 << 22
+_WORDS_AT_ONCE = 1 << 20
+_ROWS_AT_ONCE = 1 << 16
 _BREAKS = ".,;:!?\n\v\f\r"
 _PIECES = letter_table("\t", _BREAKS)
 
@@ -53,7 +54,7 @@ def word_counts(documents: DataFrame) -> DataFrame:
             found = pc.value_counts(_pieces(texts)[0])
             found = found.filter(pc.not_equal(found.field("values"), ""))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(found)), found.field("values").cast(pa.string()), found.field("counts")], ["lang", "word", "n"]
+                [pa.repeat(lang, len(found)), found.field("values").cast(pa.string()), found.field("counts")], ["lang", "word", "n"]
             )
 
     return documents.mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
@@ -136,7 +137,7 @@ def longer_phrases(numbered: DataFrame, tries: dict[str, Trie], length: int, lea
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, list[np.ndarray]] = {}
 
-        def candidates(lang: str) -> pa.RecordBatch:
+        def candidates(lang: str) -> Iterator[pa.RecordBatch]:
             ids = np.concatenate([*waiting.pop(lang), np.zeros(length, np.int32)])
             at = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
             states = ids[at]
@@ -146,18 +147,20 @@ def longer_phrases(numbered: DataFrame, tries: dict[str, Trie], length: int, lea
             last = ids[at + length - 1]
             at, key = at[last > 0], states[last > 0].astype(np.int64) << 32 | last[last > 0]
             _, first, n = np.unique(key, return_index=True, return_counts=True)
-            phrases = np.ascontiguousarray(ids[at[first][:, None] + np.arange(length)], ">i4")
-            phrases = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * length), len(n), [None, pa.py_buffer(phrases.tobytes())])
-            return pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), phrases.cast(pa.binary()), pa.array(n, pa.int64())], ["lang", "phrase", "a"])
+            for row in range(0, len(n), _ROWS_AT_ONCE):
+                rows = slice(row, row + _ROWS_AT_ONCE)
+                phrases = ids[at[first[rows]][:, None] + np.arange(length)].astype(">i4").tobytes()
+                phrases = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * length), len(n[rows]), [None, pa.py_buffer(phrases)])
+                yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(phrases)), phrases.cast(pa.binary()), pa.array(n[rows], pa.int64())], ["lang", "phrase", "a"])
 
         for batch in batches:
             for lang, ids in zip(batch["lang"].to_pylist(), batch["ids"].to_pylist(), strict=True):
                 if lang in held.value:
                     waiting.setdefault(lang, []).extend([np.frombuffer(ids, np.int32), np.zeros(1, np.int32)])
                     if sum(map(len, waiting[lang])) > _WORDS_AT_ONCE:
-                        yield candidates(lang)
+                        yield from candidates(lang)
         for lang in list(waiting):
-            yield candidates(lang)
+            yield from candidates(lang)
 
     counted = numbered.mapInArrow(count, "lang string, phrase binary, a long")
     return counted.groupBy("lang", "phrase").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
