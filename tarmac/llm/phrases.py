@@ -26,10 +26,11 @@ from tarmac.llm.letters import letter_table, translate
 
 LONGEST = 5
 MOST_PHRASES = 1_000_000  # in a trie; a pass over the words serves so many
-_WORDS_AT_ONCE = 1 << 20
+_WORDS_AT_ONCE = 1 << 19
 _ROWS_AT_ONCE = 1 << 16
 _BREAKS = ".,;:!?\n\v\f\r"
 _PIECES = letter_table("\t", _BREAKS)
+_WORDS = letter_table("\t" + _BREAKS)
 
 
 def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -41,7 +42,7 @@ def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", 1 << 21):
         for lang in batch["lang"].unique().to_pylist():
             yield lang, batch["text"].filter(pc.equal(batch["lang"], lang))
 
@@ -51,7 +52,7 @@ def word_counts(documents: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, texts in _by_language(batches):
-            found = pc.value_counts(_pieces(texts)[0])
+            found = pc.value_counts(pc.list_flatten(pc.split_pattern(translate(texts, _WORDS), " ")))
             found = found.filter(pc.not_equal(found.field("values"), ""))
             yield pa.RecordBatch.from_arrays(
                 [pa.repeat(lang, len(found)), found.field("values").cast(pa.string()), found.field("counts")], ["lang", "word", "n"]
@@ -154,9 +155,9 @@ def longer_phrases(numbered: DataFrame, tries: dict[str, Trie], length: int, lea
                 yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(phrases)), phrases.cast(pa.binary()), pa.array(n[rows], pa.int64())], ["lang", "phrase", "a"])
 
         for batch in batches:
-            for lang, ids in zip(batch["lang"].to_pylist(), batch["ids"].to_pylist(), strict=True):
+            for lang, ids in zip(batch["lang"].to_pylist(), batch["ids"], strict=True):
                 if lang in held.value:
-                    waiting.setdefault(lang, []).extend([np.frombuffer(ids, np.int32), np.zeros(1, np.int32)])
+                    waiting.setdefault(lang, []).extend([np.frombuffer(ids.as_buffer(), np.int32), np.zeros(1, np.int32)])
                     if sum(map(len, waiting[lang])) > _WORDS_AT_ONCE:
                         yield from candidates(lang)
         for lang in list(waiting):
