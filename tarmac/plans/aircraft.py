@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tarmac.functions.casting import lenient_int, strict_date
 from tarmac.functions.clock import minute_of_day
+from tarmac.plans.audits import newest_deliveries
 from tarmac.plans.cleaning import clean_lines
 from tarmac.sources.ontime import LINE_ID, read_raw_lines
 
@@ -123,6 +125,34 @@ def late_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_chains(_aircraft_legs(spark, data_dir))
 
 
+def daily_utilization(flown: DataFrame) -> DataFrame:
+    """Legs and scheduled block minutes per aircraft and calendar day, idle days included.
+
+    ``flown`` has TAIL_NUM, FL_DATE (a date) and CRS_ELAPSED_TIME. An aircraft's days
+    run from its first to its last leg. Only the few rows per aircraft and day are
+    put in order; each then stands for the idle days that follow it, too.
+    """
+    days = flown.groupBy("TAIL_NUM", "FL_DATE").agg(
+        F.count(F.lit(1)).alias("legs"), F.coalesce(F.sum("CRS_ELAPSED_TIME"), F.lit(0)).alias("block_minutes")
+    )
+    following = F.lead("FL_DATE").over(Window.partitionBy("TAIL_NUM").orderBy("FL_DATE"))
+    until = F.coalesce(F.date_sub(following, 1), "FL_DATE")
+    spread = days.withColumn("__until", until).withColumn("__day", F.explode(F.sequence("FL_DATE", "__until")))
+    flew = F.col("__day") == F.col("FL_DATE")
+    return spread.select("TAIL_NUM", F.col("__day").alias("FL_DATE"), *[F.when(flew, F.col(c)).otherwise(0).alias(c) for c in ("legs", "block_minutes")])
+
+
+def aircraft_daily_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each aircraft flew on every day of 2016 from its first to its last leg."""
+    raw = read_raw_lines(spark, data_dir)
+    key = ["FL_DATE", "UNIQUE_CARRIER", "FL_NUM", "ORIGIN_AIRPORT_ID"]
+    newest = newest_deliveries(raw.select(*key, "TAIL_NUM", "CANCELLED", "CRS_ELAPSED_TIME", *LINE_ID, "ingested_at"))
+    typed = newest.where(lenient_int("CANCELLED") == 0).select(
+        F.trim("TAIL_NUM").alias("TAIL_NUM"), strict_date("FL_DATE").alias("FL_DATE"), lenient_int("CRS_ELAPSED_TIME").alias("CRS_ELAPSED_TIME")
+    )
+    return daily_utilization(typed.where((F.col("TAIL_NUM") != "") & (F.year("FL_DATE") == 2016)))
+
+
 # --- reference SQL (DuckDB dialect) ---------------------------------------------
 
 
@@ -172,3 +202,18 @@ AIRCRAFT_DAILY_ROTATION_SQL = _from_aircraft_legs(
     "count(*) FILTER (WHERE next_origin IS NOT NULL AND next_origin <> DEST_AIRPORT_ID) AS broken_links "
     "FROM o GROUP BY FL_DATE, TAIL_NUM"
 )
+
+
+def _utilization_sql() -> str:
+    from tarmac.plans.audits import DEDUPE_LOADED_LINES_SQL, _sql_int
+
+    return f"""WITH newest AS ({DEDUPE_LOADED_LINES_SQL}),
+flown AS (SELECT trim(TAIL_NUM, ' ') AS TAIL_NUM, TRY_CAST(trim(FL_DATE, ' ') AS DATE) AS day, {_sql_int('CRS_ELAPSED_TIME')} AS minutes
+  FROM newest WHERE {_sql_int('CANCELLED')} = 0 AND regexp_full_match(trim(FL_DATE, ' '), '2016-[0-9]{{2}}-[0-9]{{2}}')),
+legs AS (SELECT * FROM flown WHERE TAIL_NUM <> '' AND day IS NOT NULL),
+days AS (SELECT TAIL_NUM, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM legs GROUP BY TAIL_NUM)
+SELECT TAIL_NUM, day AS FL_DATE, count(legs.day) AS legs, CAST(coalesce(sum(minutes), 0) AS BIGINT) AS block_minutes
+FROM days LEFT JOIN legs USING (TAIL_NUM, day) GROUP BY ALL"""
+
+
+AIRCRAFT_DAILY_UTILIZATION_SQL = _utilization_sql()

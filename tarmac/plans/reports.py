@@ -302,6 +302,20 @@ def distinct_aircraft_per_carrier_approx(spark: SparkSession, data_dir: str, lg_
     )
 
 
+def weather_delay_share_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of arrival delay minutes reported as weather delay, per destination and month.
+
+    The share divides two sums, so long delays weigh more; it may exceed 1 where more
+    weather minutes are reported than delay, and is NULL without any delay.
+    """
+    summed = _clean(spark, data_dir).groupBy("DEST_AIRPORT_ID", "MONTH").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.sum("ARR_DELAY_NEW").alias("arr_delay_minutes"),
+        F.sum("WEATHER_DELAY").alias("weather_minutes"),
+    )
+    return summed.withColumn("weather_share", F.col("weather_minutes") / F.nullif(F.col("arr_delay_minutes"), F.lit(0)))
+
+
 # --- reference SQL (DuckDB dialect) -------------------------------------------
 
 
@@ -468,3 +482,8 @@ DELAY_CUBE_CARRIER_MONTH_STATE_SQL = _from_clean() + (
     "UNIQUE_CARRIER, MONTH, ORIGIN_STATE_NM, count(*) AS flights, CAST(sum(ARR_DELAY_NEW) AS BIGINT) AS "
     "arr_delay_total FROM clean GROUP BY CUBE (UNIQUE_CARRIER, MONTH, ORIGIN_STATE_NM)"
 )
+
+WEATHER_DELAY_SHARE_BY_AIRPORT_SQL = _from_clean() + """SELECT DEST_AIRPORT_ID, MONTH, count(*) AS flights,
+  CAST(sum(ARR_DELAY_NEW) AS BIGINT) AS arr_delay_minutes, CAST(sum(WEATHER_DELAY) AS BIGINT) AS weather_minutes,
+  sum(WEATHER_DELAY) / nullif(sum(ARR_DELAY_NEW), 0) AS weather_share
+FROM clean GROUP BY 1, 2"""

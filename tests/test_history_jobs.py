@@ -1,21 +1,24 @@
-"""Connections, late rates and revision history against reference SQL and plain Python over small made-up rows."""
+"""Connections, late rates, revision history, utilization and drift against reference SQL and plain Python over small made-up rows."""
 
 from __future__ import annotations
 
 import datetime as dt
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tarmac.operators.ranges import range_join
-from tarmac.plans import connections, late_rates, revisions
+from tarmac.plans import aircraft, connections, drift, features, late_rates, reports, revisions
 from tests.compare import assert_same_rows
 
 CASES = [
     ("missed_connections_by_hub", connections.missed_connections_by_hub, connections.MISSED_CONNECTIONS_BY_HUB_SQL),
     ("historical_late_rates", late_rates.historical_late_rates, late_rates.HISTORICAL_LATE_RATES_SQL),
     ("leg_revision_history", revisions.leg_revision_history, revisions.LEG_REVISION_HISTORY_SQL),
+    ("aircraft_daily_utilization", aircraft.aircraft_daily_utilization, aircraft.AIRCRAFT_DAILY_UTILIZATION_SQL),
+    ("weather_delay_share", reports.weather_delay_share_by_airport, reports.WEATHER_DELAY_SHARE_BY_AIRPORT_SQL),
 ]
 
 
@@ -74,3 +77,26 @@ def test_one_version_is_valid_at_any_time(spark, sf0001):
         known = revisions.legs_as_known_at(history, F.lit(time))
         assert known.count() == merged.count() == known.select("src_file", "src_line").distinct().count()
     assert revisions.legs_as_known_at(history, "1999-01-01").where("version != 1").count() == 0
+
+
+def test_idle_days_have_zeros(spark):
+    day = lambda n: dt.date(2016, 2, 27) + dt.timedelta(n)
+    flown = [("N1", day(0), 60), ("N1", day(0), None), ("N1", day(3), 90), ("n1", day(1), None)]
+    found = aircraft.daily_utilization(spark.createDataFrame(flown, "TAIL_NUM string, FL_DATE date, CRS_ELAPSED_TIME int"))
+    expected = [("N1", day(0), 2, 60), ("N1", day(1), 0, 0), ("N1", day(2), 0, 0), ("N1", day(3), 1, 90), ("n1", day(1), 1, 0)]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_drift_quantiles_are_close_in_rank(spark, sf001, odd_dir):
+    for folder in (sf001, odd_dir):
+        summary = drift.feature_drift_by_month(spark, folder).cache()
+        assert_same_rows(summary.drop(*drift.QUANTILES), drift.FEATURE_MEANS_BY_MONTH_SQL, folder)
+        rows = features.flight_features(spark, folder).toPandas()
+        values = {month: own for month, own in rows.groupby("MONTH")}
+        assert summary.count() == 40 * len(values)
+        for r in summary.collect():
+            ordered = np.sort(values[r["MONTH"]][r["feature"]].to_numpy())
+            for name, q in drift.QUANTILES.items():
+                first, last = np.searchsorted(ordered, r[name]) + 1, np.searchsorted(ordered, r[name], "right")
+                place = np.ceil(q * len(ordered))
+                assert first <= last and first - 0.01 * len(ordered) <= place <= last + 0.01 * len(ordered)
