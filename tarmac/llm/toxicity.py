@@ -1,10 +1,12 @@
 """Score documents for toxicity with a support vector machine on a string kernel.
 
-The kernel compares two words by the subsequences of three letters that they
-share and discounts gaps, so an insult with letters inserted, dropped or spaced
-out stays close to the plain one. Words are compared with a few landmarks, the
-words that labelled documents tie most to toxicity (a Nyström approximation). A
-sentence is as toxic as its worst word, and a document as its worst sentence.
+The kernel compares words by the subsequences of three letters that they share
+and discounts gaps, so an insult with letters inserted, dropped or spaced out
+stays close to the plain one. The beginnings and ends of words are compared with a
+few landmarks, the words and stems that labelled documents tie most to toxicity (a
+Nyström approximation); so an insult is found with any ending, in any language
+that the labels cover. A passage adds up what its words say, since one that only
+resembles an insult proves little, and a document is as toxic as its worst passage.
 """
 
 from __future__ import annotations
@@ -22,12 +24,17 @@ from pyspark.sql import functions as F
 from tarmac.llm.files import saved, slices
 
 TRAINING_ROWS = 6_000  # documents of each label that the model is fitted on, at most
-LANDMARKS = 16  # telling ones, and as many harmless ones
+LANDMARKS = 32  # telling ones, and as many harmless ones
+LEAST_TOLD = 1 / 30  # of what the most telling landmark tells
+LEAST_RATIO = 3  # a landmark is so many times as common in toxic documents
+PASSAGE = 512  # words; half of them also lie in the next passage
+REPEATED = 3  # times that the same evidence counts in a passage
+SHORTEST_STEM = 4
 ROUNDS = 5
 DECAY = 0.5  # of a letter that a shared subsequence spans
-NEAR = 0.4  # below this similarity a word says nothing
-_CHUNK = 32  # longer words are compared in overlapping pieces of this length
-_MOST_WORDS = 1_500_000  # kept by a worker
+NEAR = 0.3  # below this similarity a word says nothing
+_EXTRA = 2  # letters by which the compared end of a word is longer than the landmark
+_MOST_WORDS = 300_000  # kept by a worker
 _MARKS = re.compile(r"[\W_]+")
 
 
@@ -77,19 +84,23 @@ class ToxicityModel:
         return self.__dict__ | {"known": {}, "rows": []}
 
     def similarities(self, words: list[str], first: int | None = None) -> np.ndarray:
-        """Kernel of each word and (of the ``first``) landmarks, 1 for equal ones."""
-        marks = _codes(self.landmarks[:first], max(map(len, self.landmarks[:first])))
-        norm = np.sqrt(subsequence_kernel(marks, marks))
+        """Squared kernel of each word's closer end and (of the ``first``) landmarks, 1 for equal ones."""
+        marks, column = self.landmarks[:first], pa.array(words, pa.string())
         out = np.zeros((len(words), len(marks)), np.float32)
-        pieces = [(i, w[at : at + _CHUNK]) for i, w in enumerate(words) for at in range(0, max(1, len(w) - _CHUNK // 2), _CHUNK // 2)]
-        sizes = np.array([len(p) for _, p in pieces])
-        for size in np.unique(sizes[sizes > 2]):
-            own = np.flatnonzero(sizes == size)
-            for part in np.array_split(own, len(own) // 4096 + 1):
-                codes = _codes([pieces[i][1] for i in part], size)
-                with_marks = subsequence_kernel(codes[:, None], marks[None])
-                close = with_marks / np.maximum(np.sqrt(subsequence_kernel(codes, codes))[:, None] * norm, 1e-12)
-                np.maximum.at(out, [pieces[i][0] for i in part], close)
+        for size in set(map(len, marks)):
+            own, width = [i for i, m in enumerate(marks) if len(m) == size], size + _EXTRA
+            codes = _codes([marks[i] for i in own], size)
+            norm = np.sqrt(subsequence_kernel(codes, codes))
+            # Few words begin or end in a way of their own.
+            ends = pa.chunked_array([pc.utf8_slice_codeunits(column, 0, width), pc.utf8_slice_codeunits(column, -width)])
+            ends = ends.combine_chunks().dictionary_encode()
+            pieces = _codes(ends.dictionary.to_pylist(), width)
+            close = np.zeros((len(pieces), len(own)), np.float32)
+            for part in np.array_split(np.arange(len(pieces)), len(pieces) // 4096 + 1):
+                piece = pieces[part]
+                own_norm = np.sqrt(subsequence_kernel(piece, piece))[:, None]
+                close[part] = subsequence_kernel(piece[:, None], codes[None]) / np.maximum(own_norm * norm, 1e-12)
+            out[:, own] = close[ends.indices.to_numpy().reshape(2, -1)].max(axis=0) ** 2
         return out
 
     def _learn(self, tokens: list[str]) -> None:
@@ -107,8 +118,8 @@ class ToxicityModel:
         self.rows.extend(np.where(close >= NEAR, close, 0))
         self.known.update((t, place.get(w, -1)) for t, w in zip(new, words, strict=True))
 
-    def near_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """For each word near a landmark: its text's number and its similarities."""
+    def passages(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Passages with words near a landmark: their text's number and what their words' similarities add up to."""
         texts = pc.utf8_lower(pc.fill_null(texts, "").cast(pa.large_string()))
         texts = pc.replace_substring_regex(texts, r"[\t-\r]", " ")
         # Letters that are spaced out are one word.
@@ -122,15 +133,23 @@ class ToxicityModel:
         self._learn(names)
         place = np.fromiter((self.known[t] for t in names), np.int64, len(names))[tokens.indices.to_numpy()]
         near = np.flatnonzero(place >= 0)
-        text = np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy())
-        rows = [self.rows[i] for i in place[near]]
-        return text[near], np.array(rows, np.float32).reshape(-1, len(self.landmarks))
+        sizes = pc.list_value_length(split).to_numpy()
+        text = np.repeat(np.arange(len(texts)), sizes)[near]
+        nth = near - (np.cumsum(sizes) - sizes)[text]
+        half = PASSAGE // 2
+        # Every word lies in the passage that begins in its half, and in the one before.
+        own = np.concatenate([np.stack([text, nth // half + ahead]) for ahead in (0, 1)], axis=1)
+        found, passage = np.unique(own, axis=1, return_inverse=True)
+        said = np.zeros((found.shape[1], len(self.landmarks)))
+        rows = np.array([self.rows[i] for i in place[near]], np.float64).reshape(-1, len(self.landmarks))
+        np.add.at(said, passage, np.concatenate([rows, rows]))
+        return found[0], np.minimum(said, REPEATED)
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The chance, from 0 to 1, that a text is labelled toxic."""
         worst = np.full(len(texts), self.bias)
-        text, words = self.near_words(texts)
-        np.maximum.at(worst, text, words @ self.weights + self.bias)
+        text, said = self.passages(texts)
+        np.maximum.at(worst, text, said @ self.weights + self.bias)
         return 1 / (1 + np.exp(-(self.scale[0] * worst + self.scale[1])))
 
 
@@ -149,10 +168,10 @@ def _join_letters(text: str) -> str:
 
 
 def choose_landmarks(labelled: DataFrame, most: int = LANDMARKS) -> tuple[list[str], list[str]]:
-    """Words to compare with: those that tell most about toxicity, and harmless words that look like them.
+    """Words and stems to compare with: those that tell most about toxicity, and harmless words that look like them.
 
-    Of the telling words only those are taken that tell a quarter as much as the
-    best one. The harmless ones are the most frequent of their kind.
+    A stem stands for all words that begin with it, and is taken where it tells more
+    than each of them. The harmless words are the most frequent of their kind.
     """
     clean = F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", " ")
     words = labelled.select("toxic", F.explode(F.array_distinct(F.split(clean, " "))).alias("word")).where("length(word) between 3 and 24")
@@ -160,8 +179,17 @@ def choose_landmarks(labelled: DataFrame, most: int = LANDMARKS) -> tuple[list[s
     bad, good = max(1, n.get(1, 0)), max(1, n.get(0, 0))
     counts = saved(words.groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")), "words")
     told = F.col("bad") * F.ln((F.col("bad") + 0.5) / (bad + 1) / ((F.col("good") + 0.5) / (good + 1)))
-    best = counts.where("bad >= 3").select("word", told.alias("told")).where("told > 0").orderBy(F.desc("told"), "word").limit(most).collect()
-    telling = [r["word"] for r in best if r["told"] >= best[0]["told"] / 4]
+    lengths = F.sequence(F.least(F.length("word"), F.lit(SHORTEST_STEM)), F.length("word"))
+    stems = counts.select("bad", "good", "word", F.explode(lengths).alias("length")).groupBy(F.expr("left(word, length)").alias("stem"))
+    stems = stems.agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).where("bad >= 3").select("stem", "bad", "good", told.alias("told"))
+    telling: list[str] = []
+    # The longest of equally telling stems comes first; the shorter and longer ones say the same.
+    common = (F.col("bad") + 0.5) / (bad + 1) >= LEAST_RATIO * (F.col("good") + 0.5) / (good + 1)
+    ranked = stems.where(common).select("stem", "told").orderBy(F.desc("told"), F.desc(F.length("stem")), "stem").limit(100 * most).collect()
+    for stem, tells in ranked:
+        related = any(stem.startswith(t) or t.startswith(stem) for t in telling)
+        if not related and len(telling) < most and tells >= LEAST_TOLD * ranked[0]["told"]:
+            telling.append(stem)
     if not telling:
         return [], []
     model = ToxicityModel(telling)
@@ -171,7 +199,10 @@ def choose_landmarks(labelled: DataFrame, most: int = LANDMARKS) -> tuple[list[s
             close = model.similarities(batch["word"].to_pylist()).max(axis=1)
             yield batch.filter(pa.array(close >= NEAR))
 
-    harmless = counts.where((F.col("good") > 0) & (told <= 0)).select("word", "good").mapInArrow(alike, "word string, good long")
+    begins = F.lit(False)
+    for stem in telling:
+        begins |= F.col("word").startswith(stem)
+    harmless = counts.where((F.col("good") > 0) & (told <= 0) & ~begins).select("word", "good").mapInArrow(alike, "word string, good long")
     return telling, [r["word"] for r in harmless.orderBy(F.desc("good"), "word").limit(most).collect()]
 
 
@@ -205,8 +236,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_R
     """Fit the model on labelled documents, at most ``rows`` of each label.
 
     ``labels`` has doc_id and toxic (0 or 1; other values are left out). Each
-    document trains with its worst sentence, which the model of the round before
-    picks: first the one nearest to a telling landmark, then whatever is taken for
+    document trains with its worst passage, which the model of the round before
+    picks: first the one with most telling words, then whatever is taken for
     toxic by mistake. Without toxic examples every text scores 0.
     """
     chosen = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
@@ -219,12 +250,12 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_R
     first = np.append(np.ones(len(telling)), np.zeros(len(harmless)))
     model = ToxicityModel(landmarks, len(telling), first)
 
-    def worst_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def worst_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            text, found = model.near_words(batch["text"])
+            text, said = model.passages(batch["text"])
             worst = np.zeros((batch.num_rows, len(landmarks)), np.float32)
-            order = np.argsort(found @ model.weights, kind="stable")
-            worst[text[order]] = found[order]
+            order = np.argsort(said @ model.weights, kind="stable")
+            worst[text[order]] = said[order]
             yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(list(worst), pa.list_(pa.float32()))], ["toxic", "near"])
 
     # The Nyström map makes inner products of words follow the kernel.
@@ -232,8 +263,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_R
     mapping = vectors / np.sqrt(np.maximum(values, 1e-3))
     seen, labels_seen = np.zeros((0, len(landmarks))), np.zeros(0, np.int64)
     for step in range(ROUNDS):
-        # At most 2 * rows short vectors: of each document its worst word by the model so far.
-        sample = labelled.mapInArrow(worst_words, "toxic int, near array<float>").toArrow()
+        # At most 2 * rows short vectors: of each document its worst passage by the model so far.
+        sample = labelled.mapInArrow(worst_passages, "toxic int, near array<float>").toArrow()
         near = np.array(sample["near"].combine_chunks().flatten(), np.float64).reshape(-1, len(landmarks))
         toxic = sample["toxic"].to_numpy()
         order = np.lexsort((*near.T, toxic))
