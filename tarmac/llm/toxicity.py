@@ -34,7 +34,8 @@ ROUNDS = 5
 DECAY = 0.5  # of a letter that a shared subsequence spans
 NEAR = 0.3  # below this similarity a word says nothing
 _EXTRA = 2  # letters by which the compared end of a word is longer than the landmark
-_MOST_WORDS = 300_000  # kept by a worker
+_MOST_WORDS = 600_000  # kept by a worker
+_MISSING = 0.4  # share of a landmark's letters; a word that lacks more can't be near it
 _MARKS = re.compile(r"[\W_]+")
 
 
@@ -43,6 +44,12 @@ def _codes(words: list[str], width: int) -> np.ndarray:
     return np.array(words, dtype=f"U{width}").view(np.uint32).reshape(len(words), width)
 
 
+def _letters(codes: np.ndarray) -> np.ndarray:
+    """The set of letters of each word as bits."""
+    bits = np.uint64(1) << (codes & 63).astype(np.uint64)
+    return np.bitwise_or.reduce(np.where(codes > 0, bits, np.uint64(0)), axis=-1)
+
+
 def subsequence_kernel(left: np.ndarray, right: np.ndarray, order: int = 3) -> np.ndarray:
     """Weighted number of common subsequences of ``order`` letters.
 
@@ -96,10 +103,13 @@ class ToxicityModel:
             ends = ends.combine_chunks().dictionary_encode()
             pieces = _codes(ends.dictionary.to_pylist(), width)
             close = np.zeros((len(pieces), len(own)), np.float32)
-            for part in np.array_split(np.arange(len(pieces)), len(pieces) // 4096 + 1):
-                piece = pieces[part]
-                own_norm = np.sqrt(subsequence_kernel(piece, piece))[:, None]
-                close[part] = subsequence_kernel(piece[:, None], codes[None]) / np.maximum(own_norm * norm, 1e-12)
+            letters = _letters(codes)
+            lacking = np.bitwise_count(letters & ~_letters(pieces)[:, None])
+            piece, mark = np.nonzero(lacking <= _MISSING * np.bitwise_count(letters))
+            for part in np.array_split(np.arange(len(piece)), len(piece) // 16384 + 1):
+                left, right = pieces[piece[part]], codes[mark[part]]
+                own_norm = np.sqrt(subsequence_kernel(left, left))
+                close[piece[part], mark[part]] = subsequence_kernel(left, right) / np.maximum(own_norm * norm[mark[part]], 1e-12)
             out[:, own] = close[ends.indices.to_numpy().reshape(2, -1)].max(axis=0) ** 2
         return out
 
