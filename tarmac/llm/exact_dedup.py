@@ -108,8 +108,8 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = spark.read.parquet(path)
     base = fresh_dir(spark, "exact_copies")
     log = BatchLog(spark, f"{base}/groups")
-    # As a pattern, the path may be one file or a folder of files.
-    stream = spark.readStream.schema(documents.schema).parquet(f"{path}*")
+    # As a pattern, here one that matches nothing else, the path may be one file or a folder of files.
+    stream = spark.readStream.schema(documents.schema).parquet(f"{path[:-1]}[{path[-1]}]")
     query = start_copy_groups(stream, log, f"{base}/checkpoint")
     query.awaitTermination()
     groups = current_groups(log)
