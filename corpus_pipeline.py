@@ -4,6 +4,11 @@ Each stage takes the documents that the stage before left and returns them with
 the same columns; the last returns the places of their pieces in the sequences.
 Between stages the documents are written to shared storage, so a stage can be
 repeated without the ones before it.
+
+A null text counts as empty and a null source as a source of its own. Repeated rows
+are one document from the stage of near copies on; documents without an id are told
+apart by their text. An empty table gives no rows, and further columns are kept up
+to the last stage.
 """
 
 from __future__ import annotations
@@ -34,15 +39,21 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of similar ones, that with the smallest id."""
+    """One document of each group of similar ones, that with the smallest id, and one of repeated rows."""
     groups = similar_documents(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    # Usually there are no repeated ids, and no text needs to be shuffled.
+    repeated = docs.groupBy("doc_id").count().where("count > 1")
+    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them; those without words are left out."""
-    copies = mix_sources(docs).where("copies > 0 and size > 0").select("doc_id", F.col("copies").alias("__copies"))
-    repeated = docs.join(copies, "doc_id").withColumn("__nth", F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int"))))
+    # Ids may be missing, so the text takes part in the key.
+    keyed = docs.withColumn("__key", F.xxhash64("doc_id", "text"))
+    copies = mix_sources(keyed.select(F.col("__key").alias("doc_id"), "source", "text")).where("copies > 0 and size > 0")
+    copies = copies.select(F.col("doc_id").alias("__key"), F.col("copies").alias("__copies"))
+    repeated = keyed.join(copies, "__key").withColumn("__nth", F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int"))))
     return repeated.select(*docs.columns)
 
 
