@@ -130,3 +130,8 @@ def encoder(path: str) -> PieceEncoder:
     if key not in _ENCODERS:
         _ENCODERS[key] = PieceEncoder(path)
     return _ENCODERS[key]
+
+
+def forget_encoders() -> None:
+    """Free what this Python worker keeps of earlier encoding, for jobs that need the memory."""
+    _ENCODERS.clear()

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.files import saved, slices
+from tarmac.llm.tokens import forget_encoders
 
 TRAINING_ROWS = 6_000  # documents of each label that the model is fitted on, at most
 LANDMARKS = 32  # telling ones, and as many harmless ones
@@ -261,6 +262,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_R
     model = ToxicityModel(landmarks, len(telling), first)
 
     def worst_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()
         for batch in slices(batches, "text"):
             text, said = model.passages(batch["text"])
             worst = np.zeros((batch.num_rows, len(landmarks)), np.float32)
@@ -293,6 +295,7 @@ def score_documents(documents: DataFrame, model: ToxicityModel, out: str = "scor
 
     @F.pandas_udf("double")
     def score(texts):
+        forget_encoders()
         held = texts.fillna("")
         sizes = held.str.len().cumsum() // (4 << 20)
         scores = [model.score(pa.array(part, pa.string())) for _, part in held.groupby(sizes)]
