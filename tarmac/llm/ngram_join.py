@@ -8,7 +8,9 @@ compared if they share as many as the less demanding of them asks for.
 
 Documents with equal sets count once. Of each shingle, every document is first
 compared with one pivot only; after that only pairs that are not connected yet
-are left, so large groups of near copies never become all their pairs.
+are left. Most of these are ruled out by what each document shares with anyone,
+and with the hub of a group, so neither near copies nor documents around a common
+passage become all their pairs.
 """
 
 from __future__ import annotations
@@ -108,28 +110,91 @@ def document_prefixes(documents: DataFrame, counts: np.ndarray) -> DataFrame:
     )
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, documents: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Those pairs of sets (a, b) whose shared shingles are ``percent`` of all their shingles, or more."""
-    used = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    texts = documents.join(sets.join(used, "set_id").select("doc_id", "set_id"), "doc_id").select("set_id", "text")
-    texts = saved(texts.dropDuplicates(["set_id"]), "texts")
+def set_texts(members: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
+    """One text of each of the sets in ``members`` (set_id), saved: set_id, text."""
+    used = sets.join(members.select("set_id").distinct(), "set_id").select("doc_id", "set_id")
+    return saved(documents.join(used, "doc_id").select("set_id", "text").dropDuplicates(["set_id"]), "texts")
+
+
+def overlaps(pairs: DataFrame, texts: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """How many shingles the sets of each pair (a, b) share, and whether these are ``percent`` of all or more."""
     left = texts.select(F.col("set_id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("set_id").alias("b"), F.col("text").alias("text_b"))
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, known = None, np.zeros(0, np.uint64)
         for batch in slices(batches, "text_a"):
-            keep = np.zeros(batch.num_rows, bool)
+            shared, similar = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, bool)
             texts_a = batch["text_a"]
             for i, (a, runs) in enumerate(zip(batch["a"].to_pylist(), shingle_sets(batch["text_b"]), strict=True)):
                 if a != last:
                     last, known = a, np.unique(next(shingle_sets(texts_a.slice(i, 1))))
                 other = np.unique(runs)
-                shared = len(np.intersect1d(known, other, assume_unique=True))
-                keep[i] = 100 * shared >= percent * (len(known) + len(other) - shared)
-            yield batch.select(["a", "b"]).filter(pa.array(keep))
+                shared[i] = len(np.intersect1d(known, other, assume_unique=True))
+                similar[i] = 100 * shared[i] >= percent * (len(known) + len(other) - shared[i])
+            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(shared), pa.array(similar)], ["a", "b", "overlap", "similar"])
+
+    schema = "a long, b long, overlap long, similar boolean"
+    return pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b").mapInArrow(compare, schema)
+
+
+def own_shingles(texts: DataFrame) -> DataFrame:
+    """How many shingles of each set are in no other set of ``texts``: set_id, own; sets without any are left out."""
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            found = [np.unique(runs).view(np.int64) for runs in shingle_sets(batch["text"])]
+            ids = np.repeat(batch["set_id"].to_numpy(), [len(f) for f in found])
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(found))], ["set_id", "shingle"])
+
+    held = texts.mapInArrow(shingles, "set_id long, shingle long")
+    held = held.groupBy("shingle").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last"))
+    return held.where("set_id = last").groupBy("set_id").agg(F.count(F.lit(1)).alias("own"))
 
-    return pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
+
+def _of_several_groups(placed: DataFrame) -> DataFrame:
+    """Rows (set_id, shingle, group, ...) of shingles that more than one group holds, with the largest group as ``main``."""
+    sizes = placed.groupBy("shingle", "group").count()
+    main = sizes.groupBy("shingle").agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.count(F.lit(1)).alias("n"))
+    return placed.join(main.where("n > 1").select("shingle", "main"), "shingle")
+
+
+def unconnected_pairs(placed: DataFrame, sets: DataFrame, documents: DataFrame, percent: int = PERCENT) -> tuple[DataFrame, DataFrame]:
+    """Pairs of sets in different groups that can still be similar, and links found on the way.
+
+    ``placed`` has the prefix shingles of each set and its group. Two bounds, both
+    exact, rule pairs out before they are formed. Shingles that no other open set
+    holds are shared with nobody, which leaves most sets without a partner. And
+    each set is compared with the hub of the groups that it meets: two sets share
+    at most what both have of the hub, and what both have beside it.
+    """
+    placed = saved(_of_several_groups(placed), "placed").drop("main")
+    texts = set_texts(placed, sets, documents)
+    own = saved(own_shingles(texts), "own")
+    size = sets.select("set_id", "n_shingles", "doc_id").join(own, "set_id", "left")
+    size = size.withColumn("common", F.col("n_shingles") - F.coalesce("own", F.lit(0))).drop("own")
+    open_sets = placed.join(size.where(100 * F.col("common") >= percent * F.col("n_shingles")), "set_id")
+    open_sets = saved(_of_several_groups(open_sets), "open")
+    most_common = F.struct(F.col("common") / F.col("n_shingles"), -F.col("doc_id"), "set_id")
+    hubs = open_sets.groupBy(F.col("group").alias("main")).agg(F.max_by("set_id", most_common).alias("hub"))
+    met = open_sets.select("set_id", "main").distinct().join(hubs, "main")
+    seen = overlaps(met.where("set_id != hub").select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct(), texts, percent)
+    seen = saved(seen, "hubs")
+    near = met.join(seen.withColumnsRenamed({"a": "hub", "b": "set_id"}), ["hub", "set_id"], "left").drop("hub")
+    rows = open_sets.join(near, ["set_id", "main"]).select(
+        "shingle", "set_id", "main", "n_shingles",
+        F.when(F.coalesce("similar", F.lit(True)), F.col("main")).otherwise(F.col("group")).alias("group"),
+        F.coalesce("overlap", "n_shingles").alias("of_hub"),
+        (F.col("common") - F.coalesce("overlap", "common")).alias("beside"),
+    )
+    rows = saved(rows, "rows")
+    others = rows.where("group != main").drop("main").withColumnsRenamed({c: f"{c}_x" for c in ("set_id", "n_shingles", "group", "of_hub", "beside")})
+    both = F.col("n_shingles") + F.col("n_shingles_x")
+    most = F.least("of_hub", "of_hub_x") + F.least("beside", "beside_x")
+    close = 100 * F.least("n_shingles", "n_shingles_x") >= percent * F.greatest("n_shingles", "n_shingles_x")
+    meet = others.join(rows, "shingle").where("group != group_x and (group = main or set_id > set_id_x)").where(close & ((100 + percent) * most >= percent * both))
+    pairs = meet.groupBy(F.least("set_id", "set_id_x").alias("a"), F.greatest("set_id", "set_id_x").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
+    return pairs, seen.where("similar").select("a", "b")
 
 
 def _promising(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -171,20 +236,18 @@ def similar_documents(documents: DataFrame) -> DataFrame:
 
     first = shared.where("set_id != pivot").groupBy(F.col("pivot").alias("a"), F.col("set_id").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
     tried = saved(_promising(first, sets, PERCENT), "tried")
-    links = saved(similar_pairs(tried, sets, documents), "links")
+    ends = tried.select(F.col("a").alias("set_id")).union(tried.select("b"))
+    links = saved(overlaps(tried, set_texts(ends, sets, documents)).where("similar").select("a", "b"), "links")
     groups = connected_components(links)
 
-    # Pairs of one group need no further look. Of each shingle, the largest group meets only the others.
+    # Pairs of one group need no further look.
     placed = shared.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
-    placed = saved(placed.select("set_id", "shingle", F.coalesce("component", "set_id").alias("group")), "placed")
-    sizes = placed.groupBy("shingle", "group").count()
-    main = sizes.groupBy("shingle").agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    placed = placed.join(main.select("shingle", "main"), "shingle")
-    others = placed.where("group != main").select("shingle", F.col("set_id").alias("x"), F.col("group").alias("group_x"))
-    meet = others.join(placed, "shingle").where("group != group_x and (group = main or set_id > x)")
-    meet = meet.groupBy(F.least("x", "set_id").alias("a"), F.greatest("x", "set_id").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
+    placed = placed.select("set_id", "shingle", F.coalesce("component", "set_id").alias("group"))
+    meet, hub_links = unconnected_pairs(placed, sets, documents)
     rest = saved(_promising(meet, sets, PERCENT).join(tried, ["a", "b"], "left_anti"), "tried")
-    more = saved(similar_pairs(rest, sets, documents), "links")
+    ends = rest.select(F.col("a").alias("set_id")).union(rest.select("b"))
+    more = overlaps(rest, set_texts(ends, sets, documents)).where("similar").select("a", "b")
+    more = saved(more.union(hub_links), "links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
     groups = groups.withColumnRenamed("id", "set_id")
