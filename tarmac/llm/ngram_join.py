@@ -32,6 +32,7 @@ PERCENT = 75
 MOST_NEEDED = 8
 _CELLS = 1 << 20  # of the count table, whose size is the same for any corpus
 _PARTS = 64
+_CROWDED = 16  # sets that hold a shingle; up to here all of them may meet
 
 
 def shingle_sets(texts: pa.Array, n: int = WORDS) -> Iterator[np.ndarray]:
@@ -153,27 +154,37 @@ def own_shingles(texts: DataFrame) -> DataFrame:
 
 
 def _of_several_groups(placed: DataFrame) -> DataFrame:
-    """Rows (set_id, shingle, group, ...) of shingles that more than one group holds, with the largest group as ``main``."""
+    """Rows (set_id, shingle, group, ...) of shingles that more than one group holds.
+
+    Added are the largest group as ``main`` and the number of ``holders`` of the shingle.
+    """
     sizes = placed.groupBy("shingle", "group").count()
-    main = sizes.groupBy("shingle").agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.count(F.lit(1)).alias("n"))
-    return placed.join(main.where("n > 1").select("shingle", "main"), "shingle")
+    main = sizes.groupBy("shingle").agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.count(F.lit(1)).alias("n"), F.sum("count").alias("holders"))
+    return placed.join(main.where("n > 1").drop("n"), "shingle")
 
 
 def unconnected_pairs(placed: DataFrame, sets: DataFrame, documents: DataFrame, percent: int = PERCENT) -> tuple[DataFrame, DataFrame]:
     """Pairs of sets in different groups that can still be similar, and links found on the way.
 
-    ``placed`` has the prefix shingles of each set and its group. Two bounds, both
-    exact, rule pairs out before they are formed. Shingles that no other open set
-    holds are shared with nobody, which leaves most sets without a partner. And
+    ``placed`` has the prefix shingles of each set and its group. All holders of a
+    rare shingle meet, at most ``_CROWDED`` of them. Those of crowded shingles could
+    be any number, so two bounds, both exact, rule pairs out before they are formed.
+    What no other set of the crowd holds is shared with none of them, which leaves
+    most sets without a partner there. And
     each set is compared with the hub of the groups that it meets: two sets share
     at most what both have of the hub, and what both have beside it.
     """
-    placed = saved(_of_several_groups(placed), "placed").drop("main")
-    texts = set_texts(placed, sets, documents)
+    placed = saved(_of_several_groups(placed), "placed")
+    few = placed.where(F.col("holders") <= _CROWDED).select("shingle", "set_id", "group")
+    few = few.join(few.select("shingle", F.col("set_id").alias("set_id_x"), F.col("group").alias("group_x")), "shingle")
+    few = few.where("group != group_x and set_id > set_id_x")
+
+    crowd = placed.where(F.col("holders") > _CROWDED).drop("main", "holders")
+    texts = set_texts(crowd, sets, documents)
     own = saved(own_shingles(texts), "own")
     size = sets.select("set_id", "n_shingles", "doc_id").join(own, "set_id", "left")
     size = size.withColumn("common", F.col("n_shingles") - F.coalesce("own", F.lit(0))).drop("own")
-    open_sets = placed.join(size.where(100 * F.col("common") >= percent * F.col("n_shingles")), "set_id")
+    open_sets = crowd.join(size.where(100 * F.col("common") >= percent * F.col("n_shingles")), "set_id")
     open_sets = saved(_of_several_groups(open_sets), "open")
     most_common = F.struct(F.col("common") / F.col("n_shingles"), -F.col("doc_id"), "set_id")
     hubs = open_sets.groupBy(F.col("group").alias("main")).agg(F.max_by("set_id", most_common).alias("hub"))
@@ -193,7 +204,8 @@ def unconnected_pairs(placed: DataFrame, sets: DataFrame, documents: DataFrame,
     most = F.least("of_hub", "of_hub_x") + F.least("beside", "beside_x")
     close = 100 * F.least("n_shingles", "n_shingles_x") >= percent * F.greatest("n_shingles", "n_shingles_x")
     meet = others.join(rows, "shingle").where("group != group_x and (group = main or set_id > set_id_x)").where(close & ((100 + percent) * most >= percent * both))
-    pairs = meet.groupBy(F.least("set_id", "set_id_x").alias("a"), F.greatest("set_id", "set_id_x").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
+    pairs = meet.select("set_id", "set_id_x").union(few.select("set_id", "set_id_x"))
+    pairs = pairs.groupBy(F.least("set_id", "set_id_x").alias("a"), F.greatest("set_id", "set_id_x").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
     return pairs, seen.where("similar").select("a", "b")
 
 
