@@ -174,10 +174,15 @@ def unconnected_pairs(placed: DataFrame, sets: DataFrame, documents: DataFrame,
     each set is compared with the hub of the groups that it meets: two sets share
     at most what both have of the hub, and what both have beside it.
     """
+    # Similar sets are of the same class of size or of neighbouring ones; they meet in that of the larger set.
+    classes = F.floor(F.log("n_shingles") / F.log(F.lit(100 / percent))).cast("int")
+    placed = placed.join(sets.select("set_id", classes.alias("class")), "set_id")
+    placed = placed.withColumn("cell", F.explode(F.array("class", F.col("class") + 1)))
+    placed = placed.select("set_id", "group", F.xxhash64("shingle", "cell").alias("shingle"), (F.col("class") == F.col("cell")).alias("larger"))
     placed = saved(_of_several_groups(placed), "placed")
-    few = placed.where(F.col("holders") <= _CROWDED).select("shingle", "set_id", "group")
-    few = few.join(few.select("shingle", F.col("set_id").alias("set_id_x"), F.col("group").alias("group_x")), "shingle")
-    few = few.where("group != group_x and set_id > set_id_x")
+    few = placed.where(F.col("holders") <= _CROWDED).select("shingle", "set_id", "group", "larger")
+    few = few.join(few.withColumnsRenamed({c: f"{c}_x" for c in ("set_id", "group", "larger")}), "shingle")
+    few = few.where("group != group_x and set_id > set_id_x and (larger or larger_x)")
 
     crowd = placed.where(F.col("holders") > _CROWDED).drop("main", "holders")
     texts = set_texts(crowd, sets, documents)
@@ -193,17 +198,17 @@ def unconnected_pairs(placed: DataFrame, sets: DataFrame, documents: DataFrame,
     seen = saved(seen, "hubs")
     near = met.join(seen.withColumnsRenamed({"a": "hub", "b": "set_id"}), ["hub", "set_id"], "left").drop("hub")
     rows = open_sets.join(near, ["set_id", "main"]).select(
-        "shingle", "set_id", "main", "n_shingles",
+        "shingle", "set_id", "main", "n_shingles", "larger",
         F.when(F.coalesce("similar", F.lit(True)), F.col("main")).otherwise(F.col("group")).alias("group"),
         F.coalesce("overlap", "n_shingles").alias("of_hub"),
         (F.col("common") - F.coalesce("overlap", "common")).alias("beside"),
     )
     rows = saved(rows, "rows")
-    others = rows.where("group != main").drop("main").withColumnsRenamed({c: f"{c}_x" for c in ("set_id", "n_shingles", "group", "of_hub", "beside")})
+    others = rows.where("group != main").drop("main").withColumnsRenamed({c: f"{c}_x" for c in ("set_id", "n_shingles", "larger", "group", "of_hub", "beside")})
     both = F.col("n_shingles") + F.col("n_shingles_x")
     most = F.least("of_hub", "of_hub_x") + F.least("beside", "beside_x")
     close = 100 * F.least("n_shingles", "n_shingles_x") >= percent * F.greatest("n_shingles", "n_shingles_x")
-    meet = others.join(rows, "shingle").where("group != group_x and (group = main or set_id > set_id_x)").where(close & ((100 + percent) * most >= percent * both))
+    meet = others.join(rows, "shingle").where("group != group_x and (group = main or set_id > set_id_x) and (larger or larger_x)").where(close & ((100 + percent) * most >= percent * both))
     pairs = meet.select("set_id", "set_id_x").union(few.select("set_id", "set_id_x"))
     pairs = pairs.groupBy(F.least("set_id", "set_id_x").alias("a"), F.greatest("set_id", "set_id_x").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
     return pairs, seen.where("similar").select("a", "b")
