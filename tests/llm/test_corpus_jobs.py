@@ -86,6 +86,23 @@ def test_similar_documents(documents, nothing, texts):
     assert ngram_join.similar_documents(nothing).count() == 0
 
 
+def test_crowds_of_similar_documents(spark):
+    """Many copies with more or fewer changes, some of which are similar only to each other (made up for the test)."""
+    rnd = random.Random(8)
+    base, changed = [f"w{i}" for i in range(120)], []
+    for n in range(90):
+        copy = list(changed[-1] if n % 9 == 8 else base)
+        for _ in range(n % 9 % 8):
+            copy[rnd.randrange(120)] = f"x{rnd.randrange(10**6)}"
+        changed.append(copy[: 120 - n % 5 * 8])
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in changed]
+    label = _groups(len(sets), lambda i, j: 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]))
+    assert 5 < len(set(label)) < 80
+    documents = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(changed)], "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in ngram_join.similar_documents(documents).collect()}
+    assert found == dict(enumerate(label))
+
+
 def test_prefix_grows_where_shingles_are_common():
     assert ngram_join.choose_prefix(np.zeros(100)) == (26, 1)
     length, need = ngram_join.choose_prefix(np.full(100, 1000.0))
