@@ -1,7 +1,7 @@
 """Mine phrases whose words keep company: they occur together more often than apart.
 
 Texts become numbers of their frequent words once. Phrases then grow by a word at
-a time. A double-array trie of the frequent phrases so far is broadcast; numpy
+a time. A trie of the frequent phrases so far is broadcast, in eight bytes a phrase; numpy
 moves the states of all text positions through it, level by level. Where a state
 stands on a frequent phrase and a frequent word follows, the two are a candidate:
 no longer phrase can be frequent unless its beginning is. Each task counts its
@@ -62,52 +62,28 @@ def word_counts(documents: DataFrame) -> DataFrame:
 
 
 class Trie:
-    """A double-array trie of phrases, given as rows of word numbers from 1.
+    """A trie of phrases, given as rows of word numbers from 1, in eight bytes a phrase.
 
-    A state is a place in ``check``, which names the state before it. The state of
-    a single word is its number; word ``w`` leads from state ``s`` to ``base[s] + w``.
+    The state of a single word is its number. ``edges`` holds each longer phrase as
+    the state of its beginning and its last word, in ascending order; its place there,
+    after the single words, is its own state.
     """
 
     def __init__(self, phrases: list[np.ndarray], n_words: int):
-        self.check = np.full(2 * n_words + 2, -1, np.int32)
-        self.base = np.zeros(len(self.check), np.int32)
-        self.check[: n_words + 1] = 0
-        for rows in phrases:  # of two words, of three and so on
-            states = rows[:, 0]
+        self.n_words, self.edges = n_words, np.zeros(0, np.int64)
+        for rows in phrases:  # of two words, of three and so on, so that all states of a length follow the shorter ones'
+            states = rows[:, 0].astype(np.int64)
             for depth in range(1, rows.shape[1] - 1):
                 states = self.step(states, rows[:, depth])
-            self._insert(states.astype(np.int64), rows[:, -1].astype(np.int64), n_words)
+            self.edges = np.concatenate([self.edges, np.unique(states << 32 | rows[:, -1])])
 
     def step(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The states that ``words`` lead to, 0 where no phrase goes on."""
-        to = self.base[states] + words
-        return np.where((states > 0) & (words > 0) & (self.check[to] == states), to, 0)
-
-    def _insert(self, states: np.ndarray, words: np.ndarray, n_words: int) -> None:
-        """Give each state a base at which the places of all its words are free, large families first."""
-        parents, family, sizes = np.unique(states, return_inverse=True, return_counts=True)
-        left, rnd = np.ones(len(parents), bool), np.random.default_rng(len(self.check))
-        while left.any():
-            largest = sizes[left].max()
-            now = left & (2 * sizes > largest)
-            for _ in range(8):
-                members = np.flatnonzero(now[family])
-                if not len(members):
-                    break
-                base = rnd.integers(0, len(self.check) - n_words, len(parents))
-                to = base[family[members]] + words[members]
-                _, first, same = np.unique(to, return_inverse=True, return_counts=True)
-                clash = np.zeros(len(parents), bool)
-                clash[family[members[(self.check[to] != -1) | (same[first] > 1)]]] = True
-                placed = now & ~clash
-                fits = placed[family[members]]
-                self.check[to[fits]] = states[members[fits]]
-                self.base[parents[placed]] = base[placed]
-                now, left = now & clash, left & ~placed
-            if now.any():
-                more = len(self.check)
-                self.check = np.concatenate([self.check, np.full(more, -1, np.int32)])
-                self.base = np.concatenate([self.base, np.zeros(more, np.int32)])
+        if not len(self.edges):
+            return np.zeros(len(states), np.int64)
+        edges = states.astype(np.int64) << 32 | words
+        at = np.minimum(np.searchsorted(self.edges, edges), len(self.edges) - 1)
+        return np.where((states > 0) & (words > 0) & (self.edges[at] == edges), at + self.n_words + 1, 0)
 
 
 def numbered_words(documents: DataFrame, words: dict[str, pa.Array]) -> DataFrame:
@@ -167,28 +143,51 @@ def longer_phrases(numbered: DataFrame, tries: dict[str, Trie], length: int, lea
     return counted.groupBy("lang", "phrase").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
 
 
+def _rows(phrases: pa.ChunkedArray, length: int) -> np.ndarray:
+    """The word numbers of phrases of ``length`` words, a row each."""
+    fixed = phrases.combine_chunks().cast(pa.binary(4 * length))
+    data = np.frombuffer(fixed.buffers()[1], ">i4") if len(fixed) else np.zeros(0, ">i4")
+    return data[length * fixed.offset :][: length * len(fixed)].reshape(-1, length)
+
+
 def _tries(phrases: DataFrame, words: dict[str, pa.Array], longest: int, part: int, parts: int) -> dict[str, Trie]:
     """Tries of one of ``parts`` shares of the phrases, which are dealt by their first word."""
     chosen = phrases.where(F.pmod(F.xxhash64("lang", F.substring("phrase", 1, 4)), F.lit(parts)) == part)
-    tries = {}
-    for lang, own in chosen.select("lang", "phrase").toPandas().groupby("lang")["phrase"]:
-        levels = [np.frombuffer(b"".join(own[own.map(len) == 4 * n]), ">i4").reshape(-1, n).astype(np.int64) for n in range(2, longest + 1)]
+    rows, tries = chosen.select("lang", "phrase").toArrow(), {}
+    for lang in rows["lang"].unique().to_pylist():
+        own = rows["phrase"].filter(pc.equal(rows["lang"], lang))
+        sizes = pc.binary_length(own)
+        levels = [_rows(own.filter(pc.equal(sizes, 4 * n)), n) for n in range(2, longest + 1)]
         tries[lang] = Trie(levels, len(words[lang]))
     return tries
 
 
+def _single_words(frequent: DataFrame, words: dict[str, pa.Array]) -> DataFrame:
+    """The frequent words as phrases of one word: lang, phrase, a."""
+    known = frequent.sparkSession.sparkContext.broadcast(words)
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang in batch["lang"].unique().to_pylist():
+                own = batch.filter(pc.equal(batch["lang"], lang))
+                numbers = pc.index_in(own["word"].cast(pa.large_string()), known.value[lang]).to_numpy() + 1
+                phrases = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4), len(own), [None, pa.py_buffer(numbers.astype(">i4").tobytes())])
+                yield pa.RecordBatch.from_arrays([own["lang"], phrases.cast(pa.binary()), own["n"]], ["lang", "phrase", "a"])
+
+    return saved(frequent.mapInArrow(number, "lang string, phrase binary, a long"), "phrases")
+
+
 def frequent_phrases(documents: DataFrame, counts: DataFrame, least: int) -> tuple[DataFrame, dict[str, pa.Array]]:
     """Phrases of one to five words that occur ``least`` times, and the frequent words of each language.
 
     Returns rows of lang, phrase (the words' numbers, four bytes each) and a (its count).
     """
-    spark, words = documents.sparkSession, {}
     # Words that occur so often are at most one in ``least`` of all words, and far fewer in real texts.
-    rows = counts.where(F.col("n") >= least).orderBy("lang", "word").toPandas()
-    rows["phrase"] = [n.to_bytes(4) for n in rows.groupby("lang").cumcount() + 1]
-    for lang, own in rows.groupby("lang"):
-        words[lang] = pa.array(own["word"], pa.large_string())
-    found = spark.createDataFrame(rows[["lang", "phrase", "n"]], "lang string, phrase binary, a long")
+    frequent = counts.where(F.col("n") >= least)
+    rows = frequent.select("lang", "word").toArrow()
+    words = {lang: rows["word"].filter(pc.equal(rows["lang"], lang)).combine_chunks().cast(pa.large_string()) for lang in rows["lang"].unique().to_pylist()}
+    del rows
+    found = _single_words(frequent, words)
     numbered, longer = numbered_words(documents, words), None
     for length in range(2, LONGEST + 1):
         parts = 1 if longer is None else -(-longer.count() // MOST_PHRASES)

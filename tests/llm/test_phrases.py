@@ -66,3 +66,11 @@ def test_trie_holds_its_phrases_only():
     tried = np.concatenate([triples, np.column_stack([pairs, rnd.integers(1, 300, len(pairs))])])
     found = trie.step(trie.step(tried[:, 0], tried[:, 1]), tried[:, 2]) > 0
     assert found.tolist() == [tuple(t) in known for t in tried]
+
+
+def test_trie_stays_small_when_many_words_follow_one():
+    n = 20_000
+    pairs = np.concatenate([np.stack([np.full(n, word), np.arange(1, n + 1)], axis=1) for word in range(1, 11)])
+    trie = Trie([pairs], n)
+    assert sum(a.nbytes for a in vars(trie).values() if isinstance(a, np.ndarray)) <= 16 * len(pairs)
+    assert (trie.step(pairs[:, 0], pairs[:, 1]) > 0).all()
