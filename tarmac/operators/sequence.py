@@ -19,6 +19,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
+def deal_sequences(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Deal whole sequences to all of the session's shuffle partitions, which stay apart.
+
+    Adaptive execution would merge partitions by their compressed size, and sorting
+    rows takes many times that memory. Windows over the same keys need no other shuffle.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *partition_by)
+
+
 def ordered_window(partition_by: Sequence[str | Column], order_by: Sequence[str | Column]) -> WindowSpec:
     """A window partitioned by ``partition_by`` and ordered ascending by ``order_by``."""
     return Window.partitionBy(*partition_by).orderBy(*order_by)

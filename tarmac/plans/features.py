@@ -29,6 +29,7 @@ from tarmac.functions.lookups import holiday_flag
 from tarmac.operators.counts import group_counts, window_count
 from tarmac.operators.numbering import number_rows
 from tarmac.operators.sequence import (
+    deal_sequences,
     ordered_window,
     previous_value,
     running_sum,
@@ -122,20 +123,20 @@ def with_flight_sequences(
     if "__copy" not in row_id:
         df = df.withColumn("__copy", copy_number(by_arrival))
         row_id = (*row_id, "__copy")
-        by_arrival = ordered_window(part, flight_arrival_order(row_id))
     by_departure = ordered_window(part, flight_departure_order(row_id))
-    seq = (
-        df.withColumn(prev_arr, previous_value("ARR_DEL15", by_arrival))
-        .withColumn(cum_arr, running_sum("ARR_DELAY_NEW", by_arrival, include_current=include_current))
-        .withColumn(cum_dep, running_sum("DEP_DELAY_NEW", by_departure, include_current=include_current))
+    # All that follows the arrivals comes first, so that each order is sorted once
+    # and copies stay in the order in which they were numbered.
+    seq = df.withColumn(prev_arr, previous_value("ARR_DEL15", by_arrival)).withColumn(
+        cum_arr, running_sum("ARR_DELAY_NEW", by_arrival, include_current=include_current)
     )
+    if departure_flag == "as_written":
+        seq = seq.withColumn("__arr_pos", sequence_number(by_arrival))
+    seq = seq.withColumn(cum_dep, running_sum("DEP_DELAY_NEW", by_departure, include_current=include_current))
     if departure_flag == "intended":
         return seq.withColumn(prev_dep, previous_value("DEP_DEL15", by_departure))
     if departure_flag != "as_written":
         raise ValueError("departure_flag must be 'as_written' or 'intended'")
-    seq = seq.withColumn("__arr_pos", sequence_number(by_arrival)).withColumn(
-        "__dep_pos", sequence_number(by_departure)
-    )
+    seq = seq.withColumn("__dep_pos", sequence_number(by_departure))
     mixed = value_at_other_order(seq, part, "__dep_pos", "__arr_pos", "DEP_DEL15", prev_dep)
     return mixed.drop("__arr_pos", "__dep_pos")
 
@@ -293,11 +294,10 @@ def previous_leg_departure_late_as_written(spark: SparkSession, data_dir: str) -
     legs = dated_clean(spark, data_dir).select(
         *LINE_ID, DATE, "FL_NUM", "CRS_DEP_TIME", "CRS_ARR_TIME", DEST, ORIGIN, "DEP_DEL15"
     )
-    legs = legs.withColumn("__copy", copy_number(ordered_window(part, flight_arrival_order())))
-    row_id = (*LINE_ID, "__copy")
-    seq = legs.withColumn(
-        "__arr_pos", sequence_number(ordered_window(part, flight_arrival_order(row_id)))
-    ).withColumn("__dep_pos", sequence_number(ordered_window(part, flight_departure_order(row_id))))
+    by_arrival = ordered_window(part, flight_arrival_order())
+    legs = deal_sequences(legs, part).withColumn("__copy", copy_number(by_arrival))
+    by_departure = ordered_window(part, flight_departure_order((*LINE_ID, "__copy")))
+    seq = legs.withColumn("__arr_pos", sequence_number(by_arrival)).withColumn("__dep_pos", sequence_number(by_departure))
     mixed = value_at_other_order(seq, part, "__dep_pos", "__arr_pos", "DEP_DEL15", "DEP_DELAY_FNUMBER_BEFORE")
     return mixed.select(*LINE_ID, "DEP_DELAY_FNUMBER_BEFORE")
 
