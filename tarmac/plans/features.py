@@ -305,15 +305,15 @@ def previous_leg_departure_late_as_written(spark: SparkSession, data_dir: str) -
 def flight_number_running_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running arrival and departure delay along each flight number's legs of the day."""
     part = [DATE, "FL_NUM"]
-    legs = dated_clean(spark, data_dir)
-    legs = legs.withColumn("__copy", copy_number(ordered_window(part, flight_arrival_order())))
-    row_id = (*LINE_ID, "__copy")
+    legs = dated_clean(spark, data_dir).select(
+        *LINE_ID, DATE, "FL_NUM", "CRS_DEP_TIME", "CRS_ARR_TIME", DEST, ORIGIN, "ARR_DELAY_NEW", "DEP_DELAY_NEW"
+    )
+    by_arrival = ordered_window(part, flight_arrival_order())
+    legs = deal_sequences(legs, part).withColumn("__copy", copy_number(by_arrival))
+    legs = legs.withColumn("CUM_ARR_FNUMBER_DELAY", running_sum("ARR_DELAY_NEW", by_arrival))
+    by_departure = ordered_window(part, flight_departure_order((*LINE_ID, "__copy")))
     return legs.select(
-        *LINE_ID,
-        running_sum("ARR_DELAY_NEW", ordered_window(part, flight_arrival_order(row_id))).alias("CUM_ARR_FNUMBER_DELAY"),
-        running_sum("DEP_DELAY_NEW", ordered_window(part, flight_departure_order(row_id))).alias(
-            "CUM_DEP_FNUMBER_DELAY"
-        ),
+        *LINE_ID, "CUM_ARR_FNUMBER_DELAY", running_sum("DEP_DELAY_NEW", by_departure).alias("CUM_DEP_FNUMBER_DELAY")
     )
 
 
