@@ -319,8 +319,12 @@ def flight_number_running_delays(spark: SparkSession, data_dir: str) -> DataFram
 
 def carrier_flight_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flight-number sequence features keyed by carrier and number, so airlines never share one."""
+    legs = dated_clean(spark, data_dir).select(
+        *LINE_ID, DATE, "UNIQUE_CARRIER", "FL_NUM", "CRS_DEP_TIME", "CRS_ARR_TIME", DEST, ORIGIN,
+        "ARR_DEL15", "ARR_DELAY_NEW", "DEP_DEL15", "DEP_DELAY_NEW",
+    )
     seq = with_flight_sequences(
-        dated_clean(spark, data_dir),
+        deal_sequences(legs, [DATE, "UNIQUE_CARRIER", "FL_NUM"]),
         flight_key=("UNIQUE_CARRIER", "FL_NUM"),
         departure_flag="intended",
         names=("prev_arr_late", "cum_arr_delay", "prev_dep_late", "cum_dep_delay"),

@@ -7,7 +7,7 @@ import pytest
 from tarmac.plans import features
 from tarmac.sources.ontime import INTEGER_SOURCE_COLUMNS, raw_schema
 
-QUERIES = ["previous_leg_departure_late_as_written", "flight_number_running_delays"]
+QUERIES = ["previous_leg_departure_late_as_written", "flight_number_running_delays", "carrier_flight_sequences"]
 
 
 @pytest.mark.parametrize("query", QUERIES)
