@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.casting import lenient_int, strict_date
 from tarmac.functions.lookups import STATE_NAMES, time_block_labels
+from tarmac.operators.sequence import deal_sequences
 from tarmac.plans.cleaning import clean_lines
 from tarmac.sources.ontime import (
     INTEGER_SOURCE_COLUMNS,
@@ -53,22 +54,23 @@ def newest_deliveries(raw: DataFrame) -> DataFrame:
 
     Newest means latest ``ingested_at``, then larger ``src_file``, then larger
     ``src_line``. Lines with a NULL key part are all kept (once per line id).
-    The choice is a ``max_by`` aggregate, so each task reduces its share of a
-    leg before the shuffle and a much-redelivered leg costs no extra memory.
+    Lines are dealt out by leg before they are sorted, so that each is sorted once,
+    in a share that fits in memory, and not also in the task that reads it.
     """
-    keyed = raw.select(*typed_leg_key("__k_"), F.struct(*[F.col(c) for c in raw.columns]).alias("__row"))
-    key_cols = ["__k_FL_DATE", "__k_UNIQUE_CARRIER", "__k_FL_NUM", "__k_ORIGIN_AIRPORT_ID"]
+    legs = typed_leg_key("__k_")
+    keys = ["__k_FL_DATE", "__k_UNIQUE_CARRIER", "__k_FL_NUM", "__k_ORIGIN_AIRPORT_ID"]
+    keyed = raw.select(*legs, *raw.columns)
     complete = F.lit(True)
-    for k in key_cols:
+    for k in keys:
         complete = complete & F.col(k).isNotNull()
-    rank = F.struct(F.col("__row.ingested_at"), F.col("__row.src_file"), F.col("__row.src_line"))
-    newest = keyed.where(complete).groupBy(*key_cols).agg(F.max_by("__row", rank).alias("__row"))
-    unkeyed = (
-        keyed.where(~complete)
-        .groupBy(F.col("__row.src_file").alias("__f"), F.col("__row.src_line").alias("__l"))
-        .agg(F.first("__row").alias("__row"))
-    )
-    return newest.select("__row.*").unionByName(unkeyed.select("__row.*"))
+    # A line without a full key has its own id in place of the key.
+    line = [F.when(~complete, F.col(c)).alias(f"__k_{c}") for c in LINE_ID]
+    rank = ["ingested_at", *LINE_ID]
+    row = F.struct(*rank, *[c for c in raw.columns if c not in rank]).alias("__row")
+    keyed = keyed.select(*[F.when(complete, F.col(k)).alias(k) for k in keys], *line, row)
+    keys += [f"__k_{c}" for c in LINE_ID]
+    newest = deal_sequences(keyed, keys).groupBy(*keys).agg(F.max("__row").alias("__row"))
+    return newest.select(*[F.col("__row").getField(c).alias(c) for c in raw.columns])
 
 
 def dedupe_loaded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
