@@ -342,7 +342,7 @@ def prior_only_running_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     def prior(delay: str, keys: Sequence[str], order: Sequence[Column]) -> Column:
         return running_sum(delay, ordered_window(keys, order), include_current=False)
 
-    return legs.withColumn("__copy", copy_number(by_origin)).select(
+    return deal_sequences(legs, [DATE, ORIGIN]).withColumn("__copy", copy_number(by_origin)).select(
         *LINE_ID,
         prior("DEP_DELAY_NEW", [DATE, ORIGIN], departure_order(row_id)).alias("DEP_DELAY_CUM_PRIOR"),
         prior("ARR_DELAY_NEW", [DATE, DEST], arrival_order(row_id)).alias("ARR_DELAY_CUM_PRIOR"),
