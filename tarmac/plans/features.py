@@ -342,10 +342,14 @@ def prior_only_running_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     def prior(delay: str, keys: Sequence[str], order: Sequence[Column]) -> Column:
         return running_sum(delay, ordered_window(keys, order), include_current=False)
 
-    return deal_sequences(legs, [DATE, ORIGIN]).withColumn("__copy", copy_number(by_origin)).select(
+    legs = deal_sequences(legs, [DATE, ORIGIN]).withColumn("__copy", copy_number(by_origin))
+    legs = legs.withColumn("DEP_DELAY_CUM_PRIOR", prior("DEP_DELAY_NEW", [DATE, ORIGIN], departure_order(row_id)))
+    legs = deal_sequences(legs, [DATE, DEST])
+    legs = legs.withColumn("ARR_DELAY_CUM_PRIOR", prior("ARR_DELAY_NEW", [DATE, DEST], arrival_order(row_id)))
+    return deal_sequences(legs, flight).select(
         *LINE_ID,
-        prior("DEP_DELAY_NEW", [DATE, ORIGIN], departure_order(row_id)).alias("DEP_DELAY_CUM_PRIOR"),
-        prior("ARR_DELAY_NEW", [DATE, DEST], arrival_order(row_id)).alias("ARR_DELAY_CUM_PRIOR"),
+        "DEP_DELAY_CUM_PRIOR",
+        "ARR_DELAY_CUM_PRIOR",
         prior("ARR_DELAY_NEW", flight, flight_arrival_order(row_id)).alias("CUM_ARR_FNUMBER_DELAY_PRIOR"),
         prior("DEP_DELAY_NEW", flight, flight_departure_order(row_id)).alias("CUM_DEP_FNUMBER_DELAY_PRIOR"),
     )
