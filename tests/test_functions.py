@@ -42,6 +42,15 @@ LENIENT_CASES = [
     ("-", None),
     ("+", None),
     ("\t5", None),
+    ("5\n", None),
+    ("5\n.00", None),
+    ("5 .00", None),
+    ("5\x7f", None),
+    ("1.00.00", None),
+    ("-.00", 0),
+    ("12:00", None),
+    ("--5", None),
+    ("2147483648.00", None),
     ("2147483647", 2147483647),
     ("-2147483648", -2147483648),
     ("2147483648", None),
