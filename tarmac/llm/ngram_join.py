@@ -30,9 +30,11 @@ from tarmac.llm.words import run_hashes, word_hashes
 WORDS = 5
 PERCENT = 75
 MOST_NEEDED = 8
-_CELLS = 1 << 20  # of the count table, whose size is the same for any corpus
+_CELL_BITS = 23  # of the count table, whose size is the same for any corpus
+_CELLS = 1 << _CELL_BITS
 _PARTS = 64
 _CROWDED = 16  # sets that hold a shingle; up to here all of them may meet
+_PLACES = 64
 
 
 def shingle_sets(texts: pa.Array, n: int = WORDS) -> Iterator[np.ndarray]:
@@ -43,14 +45,21 @@ def shingle_sets(texts: pa.Array, n: int = WORDS) -> Iterator[np.ndarray]:
         yield runs[first : last - n + 1] if last - first >= n else run_hashes(words[first:last], max(1, last - first))
 
 
+def _cells(runs: np.ndarray) -> np.ndarray:
+    return (runs >> np.uint64(64 - _CELL_BITS)).astype(np.int64)
+
+
 def shingle_counts(documents: DataFrame) -> np.ndarray:
-    """How many shingles of the corpus fall into each of 2**20 cells of their hash."""
+    """How many shingles of the corpus fall into each of 2**23 cells of their hash.
+
+    A shingle stands out as common once it occurs clearly more often than an average
+    cell is filled, so few cells would hide those of all but the largest groups.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(_CELLS, np.int64)
+        cells = np.zeros(_CELLS, np.int32)
         for batch in slices(batches, "text"):
-            runs = np.concatenate(list(shingle_sets(batch["text"])))
-            cells += np.bincount((runs >> np.uint64(44)).astype(np.int64), minlength=_CELLS)
+            np.add.at(cells, _cells(np.concatenate(list(shingle_sets(batch["text"])))), 1)
         parts = [zlib.compress(p.tobytes(), 1) for p in cells.reshape(_PARTS, -1)]
         yield pa.RecordBatch.from_pydict({"part": list(range(_PARTS)), "cells": parts})
 
@@ -58,12 +67,13 @@ def shingle_counts(documents: DataFrame) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, cells in zip(batch["part"].to_pylist(), batch["cells"].to_pylist(), strict=True):
-                sums[part] = sums.get(part, 0) + np.frombuffer(zlib.decompress(cells), np.int64)
-        yield pa.RecordBatch.from_pydict({"part": list(sums), "cells": [s.tobytes() for s in sums.values()]}, pa.schema([("part", pa.int64()), ("cells", pa.binary())]))
+                sums[part] = sums.get(part, np.int64(0)) + np.frombuffer(zlib.decompress(cells), np.int32)
+        parts = [zlib.compress(s.tobytes(), 1) for s in sums.values()]
+        yield pa.RecordBatch.from_pydict({"part": list(sums), "cells": parts}, pa.schema([("part", pa.int64()), ("cells", pa.binary())]))
 
     schema = "part long, cells binary"
     rows = documents.select("text").mapInArrow(count, schema).repartition(_PARTS, "part").mapInArrow(add, schema).collect()
-    found = {r["part"]: np.frombuffer(r["cells"], np.int64) for r in rows}
+    found = {r["part"]: np.frombuffer(zlib.decompress(r["cells"]), np.int64) for r in rows}
     return np.concatenate([found.get(part, np.zeros(_CELLS // _PARTS, np.int64)) for part in range(_PARTS)])
 
 
@@ -94,7 +104,7 @@ def document_prefixes(documents: DataFrame, counts: np.ndarray) -> DataFrame:
             rows = {"n_shingles": [], "set_id": [], "need": [], "prefix": []}
             for runs in shingle_sets(batch["text"]):
                 # The level in front sorts common shingles last, in the same order everywhere.
-                levels = level[(runs >> np.uint64(44)).astype(np.int64)].astype(np.uint64)
+                levels = level[_cells(runs)].astype(np.uint64)
                 keys = np.unique(levels << np.uint64(57) | runs & np.uint64((1 << 57) - 1)).astype(np.int64)
                 length, need = choose_prefix(2.0 ** (keys >> 57) - 1) if len(keys) else (0, 1)
                 rows["n_shingles"].append(len(keys))
@@ -118,24 +128,33 @@ def set_texts(members: DataFrame, sets: DataFrame, documents: DataFrame) -> Data
 
 
 def overlaps(pairs: DataFrame, texts: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """How many shingles the sets of each pair (a, b) share, and whether these are ``percent`` of all or more."""
+    """How many shingles the sets of each pair (a, b) share, and whether these are ``percent`` of all or more.
+
+    ``places`` tells where in the text of a they stand: their number in each of its ``_PLACES`` equal parts.
+    """
     left = texts.select(F.col("set_id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("set_id").alias("b"), F.col("text").alias("text_b"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, known = None, np.zeros(0, np.uint64)
+        last, known, part = None, np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in slices(batches, "text_a"):
             shared, similar = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, bool)
+            places = np.zeros((batch.num_rows, _PLACES), np.int32)
             texts_a = batch["text_a"]
             for i, (a, runs) in enumerate(zip(batch["a"].to_pylist(), shingle_sets(batch["text_b"]), strict=True)):
                 if a != last:
-                    last, known = a, np.unique(next(shingle_sets(texts_a.slice(i, 1))))
+                    whole = next(shingle_sets(texts_a.slice(i, 1)))
+                    known, firsts = np.unique(whole, return_index=True)
+                    last, part = a, firsts * _PLACES // max(1, len(whole))
                 other = np.unique(runs)
-                shared[i] = len(np.intersect1d(known, other, assume_unique=True))
+                places[i] = np.bincount(part[np.isin(known, other, assume_unique=True)], minlength=_PLACES)
+                shared[i] = places[i].sum()
                 similar[i] = 100 * shared[i] >= percent * (len(known) + len(other) - shared[i])
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(shared), pa.array(similar)], ["a", "b", "overlap", "similar"])
+            ends = pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * _PLACES)
+            found = [pa.array(shared), pa.array(similar), pa.ListArray.from_arrays(ends, pa.array(places.ravel()))]
+            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], *found], ["a", "b", "overlap", "similar", "places"])
 
-    schema = "a long, b long, overlap long, similar boolean"
+    schema = "a long, b long, overlap long, similar boolean, places array<int>"
     return pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b").mapInArrow(compare, schema)
 
 
@@ -163,26 +182,30 @@ def _of_several_groups(placed: DataFrame) -> DataFrame:
     return placed.join(main.where("n > 1").drop("n"), "shingle")
 
 
-def unconnected_pairs(placed: DataFrame, sets: DataFrame, documents: DataFrame, percent: int = PERCENT) -> tuple[DataFrame, DataFrame]:
+def unconnected_pairs(placed: DataFrame, sets: DataFrame, documents: DataFrame, percent: int = PERCENT) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Pairs of sets in different groups that can still be similar, and links found on the way.
 
     ``placed`` has the prefix shingles of each set and its group. All holders of a
-    rare shingle meet, at most ``_CROWDED`` of them. Those of crowded shingles could
-    be any number, so two bounds, both exact, rule pairs out before they are formed.
-    What no other set of the crowd holds is shared with none of them, which leaves
-    most sets without a partner there. And
-    each set is compared with the hub of the groups that it meets: two sets share
-    at most what both have of the hub, and what both have beside it.
+    rare shingle meet, at most ``_CROWDED`` of them; their pairs come first, with the
+    number of shingles that they ``shared``. Those of crowded shingles could be any
+    number, so two bounds, both exact, rule pairs out before they are formed; what
+    is left comes second. What no other set of the crowd holds is shared with none of
+    them, which leaves most sets without a partner there. And each set is compared
+    with the hub of the groups that it meets, which also connects most of them: two
+    sets share at most what both have beside the hub, and in each part of the hub's
+    text no more than either has of it. Near copies that were changed in different
+    places thus never become a pair.
     """
     # Similar sets are of the same class of size or of neighbouring ones; they meet in that of the larger set.
     classes = F.floor(F.log("n_shingles") / F.log(F.lit(100 / percent))).cast("int")
     placed = placed.join(sets.select("set_id", classes.alias("class")), "set_id")
     placed = placed.withColumn("cell", F.explode(F.array("class", F.col("class") + 1)))
-    placed = placed.select("set_id", "group", F.xxhash64("shingle", "cell").alias("shingle"), (F.col("class") == F.col("cell")).alias("larger"))
+    placed = placed.select("set_id", "group", "cell", F.xxhash64("shingle", "cell").alias("shingle"), (F.col("class") == F.col("cell")).alias("larger"))
     placed = saved(_of_several_groups(placed), "placed")
     few = placed.where(F.col("holders") <= _CROWDED).select("shingle", "set_id", "group", "larger")
     few = few.join(few.withColumnsRenamed({c: f"{c}_x" for c in ("set_id", "group", "larger")}), "shingle")
     few = few.where("group != group_x and set_id > set_id_x and (larger or larger_x)")
+    few = few.groupBy(F.col("set_id_x").alias("a"), F.col("set_id").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
 
     crowd = placed.where(F.col("holders") > _CROWDED).drop("main", "holders")
     texts = set_texts(crowd, sets, documents)
@@ -190,28 +213,32 @@ def unconnected_pairs(placed: DataFrame, sets: DataFrame, documents: DataFrame,
     size = sets.select("set_id", "n_shingles", "doc_id").join(own, "set_id", "left")
     size = size.withColumn("common", F.col("n_shingles") - F.coalesce("own", F.lit(0))).drop("own")
     open_sets = crowd.join(size.where(100 * F.col("common") >= percent * F.col("n_shingles")), "set_id")
-    open_sets = saved(_of_several_groups(open_sets), "open")
+    met = saved(_of_several_groups(open_sets).drop("shingle", "holders").distinct(), "met")
     most_common = F.struct(F.col("common") / F.col("n_shingles"), -F.col("doc_id"), "set_id")
-    hubs = open_sets.groupBy(F.col("group").alias("main")).agg(F.max_by("set_id", most_common).alias("hub"))
-    met = open_sets.select("set_id", "main").distinct().join(hubs, "main")
-    seen = overlaps(met.where("set_id != hub").select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct(), texts, percent)
-    seen = saved(seen, "hubs")
-    near = met.join(seen.withColumnsRenamed({"a": "hub", "b": "set_id"}), ["hub", "set_id"], "left").drop("hub")
-    rows = open_sets.join(near, ["set_id", "main"]).select(
-        "shingle", "set_id", "main", "n_shingles", "larger",
-        F.when(F.coalesce("similar", F.lit(True)), F.col("main")).otherwise(F.col("group")).alias("group"),
-        F.coalesce("overlap", "n_shingles").alias("of_hub"),
-        (F.col("common") - F.coalesce("overlap", "common")).alias("beside"),
+    hubs = met.groupBy(F.col("group").alias("main")).agg(F.max_by("set_id", most_common).alias("hub"))
+    met = met.join(hubs, "main")
+    seen = saved(overlaps(met.select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct(), texts, percent), "hubs")
+    near = met.join(seen.withColumnsRenamed({"a": "hub", "b": "set_id"}), ["hub", "set_id"])
+    # One set that is similar to the hub connects its whole group.
+    connected = near.where("similar").select("group", "main", F.col("main").alias("joined")).distinct()
+    rows = near.join(connected, ["group", "main"], "left").select(
+        "main", "cell", "set_id", "n_shingles", "larger", "places",
+        F.coalesce("joined", "group").alias("group"),
+        F.col("overlap").alias("of_hub"),
+        F.greatest(F.col("common") - F.col("overlap"), F.lit(0)).alias("beside"),
     )
     rows = saved(rows, "rows")
-    others = rows.where("group != main").drop("main").withColumnsRenamed({c: f"{c}_x" for c in ("set_id", "n_shingles", "larger", "group", "of_hub", "beside")})
+    others = rows.where("group != main").withColumnsRenamed({c: f"{c}_x" for c in rows.columns if c not in ("main", "cell")})
     both = F.col("n_shingles") + F.col("n_shingles_x")
-    most = F.least("of_hub", "of_hub_x") + F.least("beside", "beside_x")
+    beside = F.least("beside", "beside_x")
+    of_hub = F.aggregate(F.zip_with("places", "places_x", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
     close = 100 * F.least("n_shingles", "n_shingles_x") >= percent * F.greatest("n_shingles", "n_shingles_x")
-    meet = others.join(rows, "shingle").where("group != group_x and (group = main or set_id > set_id_x) and (larger or larger_x)").where(close & ((100 + percent) * most >= percent * both))
-    pairs = meet.select("set_id", "set_id_x").union(few.select("set_id", "set_id_x"))
-    pairs = pairs.groupBy(F.least("set_id", "set_id_x").alias("a"), F.greatest("set_id", "set_id_x").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
-    return pairs, seen.where("similar").select("a", "b")
+    meet = others.join(rows, ["main", "cell"]).where("group != group_x and (group = main or set_id > set_id_x) and (larger or larger_x)")
+    # The first bound is the weaker one, but cheap.
+    for most in (F.least("of_hub", "of_hub_x") + beside, of_hub + beside):
+        meet = meet.where(close & ((100 + percent) * most >= percent * both))
+    crowded = meet.select(F.least("set_id", "set_id_x").alias("a"), F.greatest("set_id", "set_id_x").alias("b")).distinct()
+    return few, crowded, seen.where("similar and a != b").select("a", "b")
 
 
 def _promising(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -260,8 +287,9 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     # Pairs of one group need no further look.
     placed = shared.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
     placed = placed.select("set_id", "shingle", F.coalesce("component", "set_id").alias("group"))
-    meet, hub_links = unconnected_pairs(placed, sets, documents)
-    rest = saved(_promising(meet, sets, PERCENT).join(tried, ["a", "b"], "left_anti"), "tried")
+    few, crowded, hub_links = unconnected_pairs(placed, sets, documents)
+    rest = _promising(few, sets, PERCENT).union(crowded).distinct()
+    rest = saved(rest.join(tried, ["a", "b"], "left_anti"), "tried")
     ends = rest.select(F.col("a").alias("set_id")).union(rest.select("b"))
     more = overlaps(rest, set_texts(ends, sets, documents)).where("similar").select("a", "b")
     more = saved(more.union(hub_links), "links")

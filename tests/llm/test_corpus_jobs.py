@@ -103,6 +103,27 @@ def test_crowds_of_similar_documents(spark):
     assert found == dict(enumerate(label))
 
 
+def test_changes_in_different_places_make_no_pairs(spark, monkeypatch):
+    """240 copies of a text, each with words of its own in other places (made up for the test)."""
+    rnd = random.Random(3)
+    texts, form_pairs, formed = [], ngram_join.unconnected_pairs, []
+    for n in range(240):
+        copy = [f"w{i}" for i in range(150)]
+        for place in rnd.sample(range(5, 140), n % 3 + 2):
+            copy[place] = f"x{n}_{place}"
+        texts.append(" ".join(copy[: 150 - n % 7]))
+
+    def count_pairs(*args):
+        *pairs, links = form_pairs(*args)
+        formed.extend(p.count() for p in pairs)
+        return *pairs, links
+
+    monkeypatch.setattr(ngram_join, "unconnected_pairs", count_pairs)
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert ngram_join.similar_documents(documents).select("component_id").distinct().count() == 73
+    assert 0 < sum(formed) < 10 * len(texts)
+
+
 def test_prefix_grows_where_shingles_are_common():
     assert ngram_join.choose_prefix(np.zeros(100)) == (26, 1)
     length, need = ngram_join.choose_prefix(np.full(100, 1000.0))
