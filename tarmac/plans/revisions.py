@@ -45,6 +45,15 @@ def typed_legs_for_merge(lines: DataFrame) -> DataFrame:
     )
 
 
+def current_legs(raw: DataFrame) -> DataFrame:
+    """The typed legs of the newest deliveries.
+
+    Only the columns of the leg table are dealt out, less than half of a raw line.
+    """
+    used = {"ingested_at", *LINE_ID, "FL_DATE", "UNIQUE_CARRIER", *_LEG_INT_COLUMNS}
+    return typed_legs_for_merge(newest_deliveries(raw.select(*[c for c in raw.columns if c in used])))
+
+
 def _by_leg(revisions: DataFrame) -> DataFrame:
     """Revisions with their leg key typed like that of the leg table."""
     return revisions.select(
@@ -166,7 +175,7 @@ def legs_as_known_at(history: DataFrame, time: Column | str) -> DataFrame:
 
 def merge_leg_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated, typed leg table with every revision of the feed applied."""
-    legs = typed_legs_for_merge(newest_deliveries(read_raw_lines(spark, data_dir)))
+    legs = current_legs(read_raw_lines(spark, data_dir))
     return apply_revisions(legs, read_revisions(spark, data_dir))
 
 

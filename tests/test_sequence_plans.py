@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tarmac.operators.schema import conform_schema
-from tarmac.plans import audits, features
+from tarmac.plans import audits, features, revisions
 from tarmac.sources.ontime import INTEGER_SOURCE_COLUMNS, SOURCE_COLUMNS, raw_schema
 
 QUERIES = [
@@ -34,3 +34,15 @@ def test_wide_schemas_are_not_typed_in_one_generated_method(spark):
     assert typed.select("MONTH", "FL_NUM", "DISTANCE").first() == (5, -3, None)
     projections = [p for p in typed._jdf.queryExecution().executedPlan().toString().splitlines() if "Project [" in p]
     assert projections and not any("*(" in p for p in projections)
+
+
+@pytest.mark.parametrize("query", ["merge_leg_revisions"])
+def test_revised_legs_are_dealt_out_without_other_columns(spark, sf0001, query):
+    fields = spark.conf.get("spark.sql.debug.maxToStringFields")
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        plan = getattr(revisions, query)(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.debug.maxToStringFields", fields)
+    steps = "".join(line for line in plan.splitlines() if "Relation [" not in line)
+    assert "WEATHER_DELAY" in steps and "TAXI_OUT" not in steps
