@@ -36,7 +36,7 @@ def test_wide_schemas_are_not_typed_in_one_generated_method(spark):
     assert projections and not any("*(" in p for p in projections)
 
 
-@pytest.mark.parametrize("query", ["merge_leg_revisions"])
+@pytest.mark.parametrize("query", ["merge_leg_revisions", "leg_revision_history"])
 def test_revised_legs_are_dealt_out_without_other_columns(spark, sf0001, query):
     fields = spark.conf.get("spark.sql.debug.maxToStringFields")
     spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
